@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -56,7 +57,7 @@ def duck_frame(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
@@ -66,6 +67,8 @@ def _norm(v):
         return [_norm(x) for x in v]
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, dt.date):
+        return pd.Timestamp(v)
     return v
 
 
@@ -83,7 +86,7 @@ def _same(a, b, tol) -> bool:
 def rows_of(pdf: pd.DataFrame, cols: list[str]) -> list[tuple]:
     out = []
     for rec in pdf[cols].itertuples(index=False):
-        out.append(tuple(_norm(pd.Timestamp(x)) if isinstance(x, pd.Timestamp) else _norm(x) for x in rec))
+        out.append(tuple(_norm(x) for x in rec))
     return out
 
 
