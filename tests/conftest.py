@@ -107,3 +107,8 @@ def assert_matches(spark_df, sql: str, data_dir: str, key: list[str], tol: float
     bad = [(k, g[k], w[k]) for k in w if not all(_same(x, y, tol) for x, y in zip(g[k], w[k]))]
     assert not bad, f"{len(bad)} rows differ, e.g. {bad[:2]}"
     return len(g)
+
+
+@pytest.fixture(scope="session")
+def data_root_dir() -> str:
+    return data_root()
