@@ -42,8 +42,9 @@ def first_delivered(valid: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     ``valid`` holds parsed valid lines. ``extra`` names further columns of the winning
     line to keep (for example ``site_id`` or ``received_at``).
     """
-    order = [F.col("received_at"), F.col("source_file"), F.col("line_no")]
-    keep = [F.col("value")] + [F.col(c) for c in extra]
+    order_cols = ("received_at", "source_file", "line_no")
+    order = [F.col(c) for c in order_cols]
+    keep = [F.col("value")] + [F.col(c) for c in extra if c not in order_cols]
     first = F.min(F.struct(*order, *keep)).alias("first")
     return (valid.groupBy("meter_id", "ts").agg(first)
             .select("meter_id", "ts", "first.value", *[f"first.{c}" for c in extra]))
