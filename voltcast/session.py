@@ -13,7 +13,7 @@ LOCAL_TZ = "Europe/Berlin"
 
 
 def build_session(master: str = "local[*]", app: str = "voltcast", shuffle_partitions: int = 8,
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None, extra_conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session configured the way the library expects.
 
     On a cluster, leave ``checkpoint_dir`` as None: the shared folder named by
@@ -30,6 +30,8 @@ def build_session(master: str = "local[*]", app: str = "voltcast", shuffle_parti
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    for key, value in (extra_conf or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     ensure_utc(spark)
     if checkpoint_dir is not None and not spark.conf.get("spark.checkpoint.dir", None):
