@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import functions as F
 
 from voltcast.operators import request_models as RM
@@ -28,3 +31,49 @@ def test_holiday_variant_runs(spark, odd_dir):
     req = read_table(spark, odd_dir, "forecast_requests")
     out = RM.request_tree_forecast(req, read_table(spark, odd_dir, "holidays"), params=SMALL)
     assert out.filter(F.col("model") == "gbt_holiday").count() == out.count() > 0
+
+
+def _tuned_by_hand(times, values, horizon, objective):
+    """Direct computation of the tuned day-weighted forecast for one request."""
+    day = 86400
+    known = {t: v for t, v in zip(times, values) if v is not None}
+    first, last = min(times), max(times)
+    cut = last - max(day, (last - first) * RM.VALIDATION_SHARE)
+
+    def predict(t, a):
+        back = {j: known[t - j * day] for j in range(1, RM.TUNED_DAYS + 1) if t - j * day in known}
+        w = {j: a * (1 - a) ** (j - 1) for j in back}
+        den = sum(w.values())
+        return sum(back[j] * w[j] for j in back) / den if den > 0 else None
+
+    best = None
+    for a in RM.TUNED_ALPHAS:
+        pairs = [(v, predict(t, a)) for t, v in known.items() if t > cut]
+        pairs = [(v, p) for v, p in pairs if p is not None]
+        if not pairs:
+            continue
+        rmse = math.sqrt(sum((v - p) ** 2 for v, p in pairs) / len(pairs))
+        mape = 100 * sum(abs(v - p) / max(abs(v), 1e-6) for v, p in pairs) / len(pairs)
+        score = {"rmse": rmse, "mape": mape}[objective]
+        best = (score, a) if best is None or (score, a) < best else best
+    step = 3600
+    targets = [last + k * step for k in range(1, horizon + 1)]
+    return best, [predict(t, best[1]) for t in targets], targets
+
+
+def test_tuned_forecast_matches_direct_computation(spark):
+    rng = np.random.default_rng(5)
+    times = [1_451_606_400 + i * 3600 for i in range(24 * 5)]
+    values = [float(10 + 3 * math.sin(2 * math.pi * i / 24) + rng.normal()) for i in range(len(times))]
+    values[30] = None
+    # Made-up request: five days of hourly history, asking for 30 steps tuned by MAPE.
+    df = spark.createDataFrame(
+        [(1, 7, "x", 30, values, times, None, True, " MAPE ")],
+        "request_id long, meter_id long, col_name string, horizon int, load array<double>, unixtime array<bigint>, "
+        "model_params string, enable_hpo boolean, tuning_objective string")
+    got = RM.request_tuned_forecast(df).first()
+    (score, alpha), fc, targets = _tuned_by_hand(times, values, 30, "mape")
+    assert got.tuned and got.objective == "mape" and got.alpha == alpha
+    assert math.isclose(got.score, score, rel_tol=1e-9)
+    assert got.fc_unixtime == targets
+    assert all((a is None and b is None) or math.isclose(a, b, rel_tol=1e-9) for a, b in zip(got.fc_values, fc))

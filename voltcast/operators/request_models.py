@@ -88,3 +88,89 @@ def run_request_tree_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_request_holiday_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_tree_forecast(read_table(spark, data_dir, "forecast_requests"),
                                  read_table(spark, data_dir, "holidays"))
+
+
+#: Day-weighting factors searched by the tuned request forecast (1.0 = the day-ago value alone).
+TUNED_ALPHAS = (0.2, 0.4, 0.6, 0.8, 1.0)
+#: Days back averaged by the tuned forecast.
+TUNED_DAYS = 7
+#: Share of a request's history span held out for tuning; at least one day.
+VALIDATION_SHARE = 0.2
+OBJECTIVES = ("rmse", "mape", "nrmse")
+
+
+def _weighted_days(rows: DataFrame, alpha_col: str = "alpha") -> DataFrame:
+    """Adds ``p``: the mean of the values 1..7 days back (``back`` map day -> value), day j weighted
+    ``alpha * (1 - alpha) ** (j - 1)`` and renormalised over the days present."""
+    a = F.col(alpha_col)
+    entries = F.map_entries("back")
+    weights = F.transform(entries, lambda e: a * F.pow(1 - a, e["key"] - 1))
+    num = F.aggregate(F.zip_with(entries, weights, lambda e, w: e["value"] * w), F.lit(0.0), lambda s, x: s + x)
+    den = F.aggregate(weights, F.lit(0.0), lambda s, x: s + x)
+    return rows.withColumn("p", F.when(den > 0, num / den))
+
+
+def _back_values(keys: DataFrame, known: DataFrame) -> DataFrame:
+    """For rows ``(request_id, t)``: ``back``, a map from days back (1..7) to the known value then."""
+    shifts = known.select("request_id", F.col("v").alias("bv"),
+                          F.explode(F.sequence(F.lit(1), F.lit(TUNED_DAYS))).alias("j"), "t")
+    shifts = shifts.withColumn("t", F.col("t") + F.col("j") * DAY)
+    return (keys.join(shifts, ["request_id", "t"])
+            .groupBy("request_id", "t").agg(F.map_from_entries(F.collect_list(F.struct("j", "bv"))).alias("back")))
+
+
+def request_tuned_forecast(requests: DataFrame) -> DataFrame:
+    """Per valid request: tune the day weighting on the held-out tail by the requested objective,
+    then forecast the horizon; returns the payload arrays and the chosen parameter and score.
+
+    ``enable_hpo`` false keeps ``alpha`` from ``model_params`` (JSON ``{"alpha": x}``) or 1.0.
+    """
+    valid = valid_requests(requests)
+    elements = request_elements(valid)
+    known = elements.filter(F.col("v").isNotNull())
+    span = elements.groupBy("request_id").agg(F.min("t").alias("first"), F.max("t").alias("last"))
+    cut = span.select("request_id", (F.col("last") - F.greatest(F.lit(DAY), (F.col("last") - F.col("first"))
+                                                                * VALIDATION_SHARE)).alias("cut"))
+    hold = known.join(cut, "request_id").filter(F.col("t") > F.col("cut")).select("request_id", "t", "v")
+    grid = F.explode(F.array(*[F.lit(a) for a in TUNED_ALPHAS])).alias("alpha")
+    scored = _weighted_days(_back_values(hold.select("request_id", "t"), known)
+                            .join(hold, ["request_id", "t"]).select("*", grid))
+    a, p = F.col("v"), F.col("p")
+    scores = (scored.filter(p.isNotNull()).groupBy("request_id", "alpha").agg(
+        F.sqrt(F.avg((a - p) ** 2)).alias("rmse"),
+        (F.avg(F.abs(a - p) / F.greatest(F.abs(a), F.lit(1e-6))) * 100).alias("mape"),
+        F.avg("v").alias("mean_actual")))
+    objective = F.lower(F.trim(F.col("tuning_objective")))
+    objective = F.when(objective.isin(*OBJECTIVES), objective).otherwise(F.lit("rmse"))
+    req = valid.select("request_id", "col_name", "enable_hpo", objective.alias("objective"),
+                       F.get_json_object("model_params", "$.alpha").cast("double").alias("given_alpha"))
+    score = (F.when(F.col("objective") == "mape", F.col("mape"))
+             .when(F.col("objective") == "nrmse",
+                   F.when(F.abs(F.col("mean_actual")) > 1e-6, F.col("rmse") / F.col("mean_actual")))
+             .otherwise(F.col("rmse")))
+    ranked = scores.join(req.select("request_id", "objective"), "request_id").withColumn("score", score)
+    best = ranked.filter(F.col("score").isNotNull()).groupBy("request_id").agg(
+        F.min(F.struct("score", "alpha")).alias("b"))
+    chosen = (req.join(best, "request_id", "left")
+              .withColumn("tuned", F.col("enable_hpo") & F.col("b").isNotNull())
+              .withColumn("alpha", F.when(F.col("tuned"), F.col("b.alpha"))
+                          .otherwise(F.coalesce(F.when(F.col("given_alpha").between(0.01, 1.0), F.col("given_alpha")),
+                                                F.lit(1.0))))
+              .withColumn("score", F.when(F.col("tuned"), F.col("b.score"))))
+    targets = request_targets(valid, elements).select("request_id", "k", "t")
+    fc = _weighted_days(_back_values(targets.select("request_id", "t"), known)
+                        .join(chosen.select("request_id", "alpha"), "request_id"))
+    per_request = (targets.join(fc.select("request_id", "t", "p"), ["request_id", "t"], "left")
+                   .groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct("k", "t", "p"))).alias("fc")))
+    fc_col = F.when(F.col("col_name").endswith("_pred"), F.col("col_name")) \
+        .otherwise(F.concat(F.col("col_name"), F.lit("_pred")))
+    out = chosen.join(per_request, "request_id", "left")
+    return out.select(
+        "request_id", fc_col.alias("fc_col"),
+        F.coalesce(F.transform("fc", lambda e: e["p"]), F.array().cast("array<double>")).alias("fc_values"),
+        F.coalesce(F.transform("fc", lambda e: e["t"]), F.array().cast("array<bigint>")).alias("fc_unixtime"),
+        "alpha", "objective", "score", "tuned")
+
+
+def run_request_tuned_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return request_tuned_forecast(read_table(spark, data_dir, "forecast_requests"))
