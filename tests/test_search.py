@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,3 +51,19 @@ def test_mutations_stay_bounded():
     c = search.candidate("SeasonalNaive", "seasonal", "mean", lag_rows=-1, seasons=6)
     assert [m["seasons"] for m in search.mutate(c)] == [7, 7]
     assert search.mutate(search.candidate("LastValueNaive", "last")) == []
+
+
+def test_pearson_is_null_for_constant_forecasts(spark):
+    from voltcast.functions import metrics as M
+    df = spark.createDataFrame([(1.0, 2.0), (2.0, 2.0), (3.0, 2.0)], "a double, p double")
+    assert df.agg(M.pearson(F.col("a"), F.col("p")).alias("r")).first().r is None
+    df2 = spark.createDataFrame([(1.0, 2.0), (2.0, 4.5), (3.0, 5.0), (None, 1.0)], "a double, p double")
+    want = np.corrcoef([1.0, 2.0, 3.0], [2.0, 4.5, 5.0])[0, 1]
+    assert math.isclose(df2.agg(M.pearson(F.col("a"), F.col("p")).alias("r")).first().r, want, rel_tol=1e-12)
+
+
+def test_holdout_report(prepared):
+    out = search.holdout_report(prepared, generations=0).cache()
+    assert out.count() > 0
+    assert out.filter(F.size("leaderboard") > search.TOP_REPORTED).count() == 0
+    assert out.filter(F.col("n_points").isNotNull() & (F.col("n_points") != search.HOLDOUT_HOURS)).count() == 0

@@ -54,8 +54,11 @@ def smape(a: Column, p: Column) -> Column:
 
 def pearson(a: Column, p: Column) -> Column:
     """Correlation of a and p; null with fewer than two rows or a constant side."""
-    defined = (F.count(a) > 1) & (F.max(a) > F.min(a)) & (F.max(p) > F.min(p))
-    return F.when(defined, F.corr(a, p))
+    # Built from population moments over complete pairs: ``corr`` itself divides by zero
+    # on a constant side under ANSI mode, whatever guard wraps its result.
+    a2, p2 = F.when(p.isNotNull(), a), F.when(a.isNotNull(), p)
+    defined = (F.count(a2) > 1) & (F.max(a2) > F.min(a2)) & (F.max(p2) > F.min(p2))
+    return F.when(defined, F.try_divide(F.covar_pop(a2, p2), F.stddev_pop(a2) * F.stddev_pop(p2)))
 
 
 def coverage(a: Column, lower: Column, upper: Column) -> Column:
