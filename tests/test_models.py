@@ -99,3 +99,10 @@ def test_nearest_window_matches_brute_force(prepared, january):
         for h in range(1, H + 1):
             want = np.mean([v[e + h - 1] for e in chosen])
             assert got[m][h].yhat == pytest.approx(want, rel=1e-6, abs=1e-6)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_nearest_window_matches_sql(spark, data_root_dir, folder):
+    from tests.conftest import assert_matches
+    d = f"{data_root_dir}/{folder}"
+    assert_matches(MD.run_nearest_window_forecast(spark, d), MD.NEAREST_WINDOW_FORECAST_SQL, d, ["meter_id", "h"])

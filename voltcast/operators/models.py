@@ -15,7 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voltcast.operators.baselines import forecast_targets, january_fit_frame, january_line, january_summary
+from voltcast.operators.baselines import (_JANUARY, forecast_targets, january_fit_frame, january_line,
+                                         january_summary)
 from voltcast.operators.prepare import read_prepared_series
 
 #: Harmonic divisors: candidate periods are H/k (daily) and 7H/k (weekly) rows.
@@ -144,3 +145,30 @@ def nearest_window_forecast(prepared: DataFrame, window: int = MOTIF_WINDOW,
 
 def run_nearest_window_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_window_forecast(read_prepared_series(spark, data_dir))
+
+
+# DuckDB statement of the nearest-window forecast over the prepared series.
+NEAREST_WINDOW_FORECAST_SQL = _JANUARY + r""",
+wins AS (
+  SELECT meter_id, pos AS e, n, day_len,
+         list(value) OVER (PARTITION BY meter_id ORDER BY pos ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS win
+  FROM jan
+),
+query AS (SELECT meter_id, win AS q FROM wins WHERE e = n),
+cands AS (
+  SELECT w.meter_id, w.e, w.day_len,
+         sqrt(list_sum(list_transform(list_zip(w.win, q.q), lambda x: (x[1] - x[2]) * (x[1] - x[2])))) AS dist
+  FROM wins w JOIN query q USING (meter_id)
+  WHERE w.e >= 12 AND w.e <= w.n - w.day_len AND len(w.win) = 12
+),
+chosen AS (
+  SELECT * FROM cands QUALIFY row_number() OVER (PARTITION BY meter_id ORDER BY dist, e) <= 10
+),
+cont AS (
+  SELECT c.meter_id, h.h, avg(j.value) AS yhat
+  FROM chosen c, LATERAL (SELECT unnest(range(1, c.day_len + 1)) AS h) h
+  JOIN jan j ON j.meter_id = c.meter_id AND j.pos = c.e + h.h
+  GROUP BY c.meter_id, h.h
+)
+SELECT t.meter_id, t.ts, t.h, c.yhat FROM targets t JOIN cont c ON c.meter_id = t.meter_id AND c.h = t.h
+"""
