@@ -106,3 +106,11 @@ def test_nearest_window_matches_sql(spark, data_root_dir, folder):
     from tests.conftest import assert_matches
     d = f"{data_root_dir}/{folder}"
     assert_matches(MD.run_nearest_window_forecast(spark, d), MD.NEAREST_WINDOW_FORECAST_SQL, d, ["meter_id", "h"])
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_fourier_matches_sql(spark, data_root_dir, folder):
+    from tests.conftest import assert_matches
+    d = f"{data_root_dir}/{folder}"
+    assert_matches(MD.run_fourier_harmonic_forecast(spark, d), MD.FOURIER_HARMONIC_FORECAST_SQL, d,
+                   ["meter_id", "h"], tol=1e-6)

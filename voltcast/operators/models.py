@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voltcast.operators.baselines import (_JANUARY, forecast_targets, january_fit_frame, january_line,
+from voltcast.operators.baselines import (_JANUARY, _LINE, forecast_targets, january_fit_frame, january_line,
                                          january_summary)
 from voltcast.operators.prepare import read_prepared_series
 
@@ -172,3 +172,26 @@ cont AS (
 )
 SELECT t.meter_id, t.ts, t.h, c.yhat FROM targets t JOIN cont c ON c.meter_id = t.meter_id AND c.h = t.h
 """
+
+# DuckDB statement of the harmonic forecast: line, residual sums per candidate period, two strongest kept.
+FOURIER_HARMONIC_FORECAST_SQL = _JANUARY + _LINE + r""",
+res AS (
+  SELECT j.meter_id, j.pos, j.n, j.day_len, j.value - (l.mv - l.b * l.mp + l.b * j.pos) AS e
+  FROM jan j JOIN line l USING (meter_id)
+),
+periods AS (SELECT * FROM (VALUES (1, 1), (1, 2), (1, 3), (1, 4), (7, 1), (7, 2), (7, 3), (7, 4)) p(days, k)),
+coef AS (
+  SELECT r.meter_id, p.days * any_value(r.day_len) / p.k AS period,
+         2.0 / any_value(r.n) * sum(r.e * cos(2 * pi() * r.pos / (p.days * r.day_len / p.k))) AS c,
+         2.0 / any_value(r.n) * sum(r.e * sin(2 * pi() * r.pos / (p.days * r.day_len / p.k))) AS s
+  FROM res r, periods p GROUP BY r.meter_id, p.days, p.k
+),
+kept AS (
+  SELECT * FROM coef QUALIFY row_number() OVER (PARTITION BY meter_id ORDER BY c * c + s * s DESC, period) <= 2
+)
+SELECT t.meter_id, t.ts, t.h,
+       any_value(l.mv - l.b * l.mp + l.b * (t.n + t.h))
+       + sum(k.c * cos(2 * pi() * (t.n + t.h) / k.period) + k.s * sin(2 * pi() * (t.n + t.h) / k.period)) AS yhat
+FROM targets t JOIN line l USING (meter_id) JOIN kept k USING (meter_id)
+GROUP BY t.meter_id, t.ts, t.h
+"""
