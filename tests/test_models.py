@@ -114,3 +114,10 @@ def test_fourier_matches_sql(spark, data_root_dir, folder):
     d = f"{data_root_dir}/{folder}"
     assert_matches(MD.run_fourier_harmonic_forecast(spark, d), MD.FOURIER_HARMONIC_FORECAST_SQL, d,
                    ["meter_id", "h"], tol=1e-6)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_ets_matches_sql(spark, data_root_dir, folder):
+    from tests.conftest import assert_matches
+    d = f"{data_root_dir}/{folder}"
+    assert_matches(MD.run_ets_grid_forecast(spark, d), MD.ETS_GRID_FORECAST_SQL, d, ["meter_id", "h"])

@@ -195,3 +195,30 @@ SELECT t.meter_id, t.ts, t.h,
 FROM targets t JOIN line l USING (meter_id) JOIN kept k USING (meter_id)
 GROUP BY t.meter_id, t.ts, t.h
 """
+
+# DuckDB statement of the damped-trend grid forecast, as a recursion over January positions.
+ETS_GRID_FORECAST_SQL = "WITH RECURSIVE " + _JANUARY[len("WITH "):] + r""",
+grid AS (
+  SELECT a.a, g.g, p.phi
+  FROM (VALUES (0.1), (0.3), (0.5), (0.7), (0.9)) a(a), (VALUES (0.05), (0.1), (0.2)) g(g),
+       (VALUES (0.9), (0.95), (0.98)) p(phi)
+),
+fold AS (
+  SELECT j.meter_id, gr.a, gr.g, gr.phi, j.pos, j.value AS l, CAST(0 AS DOUBLE) AS b, CAST(0 AS DOUBLE) AS sse
+  FROM jan j, grid gr WHERE j.pos = 1
+  UNION ALL
+  SELECT f.meter_id, f.a, f.g, f.phi, j.pos,
+         f.a * j.value + (1 - f.a) * (f.l + f.phi * f.b),
+         f.g * ((f.a * j.value + (1 - f.a) * (f.l + f.phi * f.b)) - f.l) + (1 - f.g) * f.phi * f.b,
+         f.sse + (j.value - f.l - f.phi * f.b) ^ 2
+  FROM fold f JOIN jan j ON j.meter_id = f.meter_id AND j.pos = f.pos + 1
+),
+best AS (
+  SELECT f.meter_id, f.a, f.g, f.phi, f.l, f.b
+  FROM fold f JOIN summ s ON s.meter_id = f.meter_id AND f.pos = s.n
+  QUALIFY row_number() OVER (PARTITION BY f.meter_id ORDER BY f.sse, f.a, f.g, f.phi) = 1
+)
+SELECT t.meter_id, t.ts, t.h, b.l + b.phi * (1 - b.phi ^ t.h) / (1 - b.phi) * b.b AS yhat,
+       CAST(b.a AS DOUBLE) AS a, CAST(b.g AS DOUBLE) AS g, CAST(b.phi AS DOUBLE) AS phi
+FROM targets t JOIN best b USING (meter_id)
+"""
