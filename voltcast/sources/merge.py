@@ -72,6 +72,7 @@ def merge_deliveries(spark: SparkSession, readings: DataFrame, root: str,
     Pending batches are merged in receipt order, ``batches_per_job`` at a time, and
     logged after each job.
     """
+    checkpoint_root(spark)
     log_dir = os.path.join(root, "batches")
     done = merged_batches(spark, log_dir)
     keyed = readings.withColumn("batch", batch_key())
