@@ -20,7 +20,7 @@ from voltcast.llm.common import read, scratch_folder, stored
 
 #: Labelled texts that the classifier is fitted on at most, and word features.
 SAMPLE, FEATURES = 3000, 2048
-#: Largest relative gap to a target that ends the iterations, and the most iterations.
+#: Largest relative gap to a target that ends the iterations, as does one that no longer shrinks, and the most iterations.
 GAP, ITERATIONS = 1e-4, 60
 
 
@@ -86,10 +86,13 @@ def document_rates(posteriors: DataFrame, targets: dict[str, float], low: float
     size = max([x / (w / present) for x, w, on in zip(have, shares, live) if on], default=0.0) if low > 0 else sum(have)
     wanted = [size * w / present if on else 0.0 for w, on in zip(shares, live)]
     steps: list[list[float]] = []
+    before = 0.0
     while any(live) and len(steps) < ITERATIONS:
         gaps = [(w - x) / h if on else 0.0 for w, x, h, on in zip(wanted, totals(_rate(steps, low, high)), have, live)]
-        if max(map(abs, gaps)) < GAP:
+        worst = max(map(abs, gaps))
+        if worst < GAP or abs(worst - before) < GAP / 10:
             break
+        before = worst
         steps.append(gaps)
     return posteriors.withColumn("rate", _rate(steps, low, high))
 
