@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltcast.llm import exact_duplicates, mixing, near_duplicates, packing, quality
-from voltcast.llm.common import read, scratch_folder, stored
+from voltcast.llm.common import if_small, read, scratch_folder, stored
 
 #: Documents below this quality go. It lies under one half, as losing a good text costs more than keeping a poor one.
 LEAST_QUALITY = 0.35
@@ -33,12 +33,14 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group whose 5-word shingles are at least 80 % alike."""
     dropped = near_duplicates.near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    dropped = stored(dropped, f"{scratch_folder(spark, 'corpus')}/dropped")
+    return docs.join(if_small(dropped), "doc_id", "left_anti").select(docs.columns)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat documents of languages that are short of their target weight; every document stays."""
     rates = mixing.by_language(docs, low=1.0).where("copies > 1").select("doc_id", "text_hash", "copies").distinct()
+    rates = if_small(stored(rates, f"{scratch_folder(spark, 'corpus')}/rates"))
     own = docs.withColumns({"rate_id": F.col("doc_id"), "rate_hash": F.xxhash64("text")})
     same = F.col("rate_id").eqNullSafe(rates["doc_id"]) & (F.col("rate_hash") == rates["text_hash"])
     times = F.sequence(F.lit(1), F.coalesce(rates["copies"], F.lit(1)))

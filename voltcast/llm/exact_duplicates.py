@@ -15,15 +15,19 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltcast.llm.common import read, scratch_folder, stored
+from voltcast.llm.common import if_small, read, scratch_folder, stored
 
 #: White space that does not count when texts are compared.
 SPACES = "[\\x20\\x09-\\x0D]+"
+#: The least of these is the row that stays: longest original text, then smallest doc_id.
+PRECEDENCE = "struct(-n_points AS shorter, doc.doc_id IS NULL AS unnamed, doc.doc_id AS doc_id, row)"
 _STATE = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # The stream ends when all files are read; until then idle stores would only fill memory and disk.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
 
@@ -67,9 +71,7 @@ def first_seen(content: DataFrame, source: str, folder: str, files_per_batch: in
     reader = spark.readStream.schema(content.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    order = F.struct((-F.col("n_points")).alias("shorter"), F.col("doc.doc_id").isNull().alias("unnamed"),
-                     F.col("doc.doc_id").alias("doc_id"), "row")
-    state = reader.parquet(source).groupBy("digest").agg(F.min(order).alias("stays"), F.count("*").alias("group_size"))
+    state = reader.parquet(source).groupBy("digest").agg(F.min(F.expr(PRECEDENCE)).alias("stays"), F.count("*").alias("group_size"))
 
     def keep(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{folder}/changes/batch={batch}")
@@ -82,46 +84,53 @@ def first_seen(content: DataFrame, source: str, folder: str, files_per_batch: in
     return changes.groupBy("digest").agg(F.min("stays").alias("stays"), F.max("group_size").alias("group_size"))
 
 
-def duplicate_groups(docs: DataFrame, digest: Callable[[Column], Column] = sha256,
-                     files_per_batch: int | None = None) -> DataFrame:
-    """One row per row of ``docs``: doc (its columns), digest, keep_id, group_size, kept.
-
-    Texts are equal when they are identical without white space. Null texts count as empty and
-    equal each other. Of repeated rows exactly one is kept. A null doc_id comes after all others.
-    Should two different texts share a digest, they form groups of their own. An empty table gives
-    an empty result.
-    """
-    folder = scratch_folder(docs.sparkSession, "exact-duplicates")
-    content = content_table(docs, folder, digest)
+def judged_rows(content: DataFrame, source: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """row, doc_id, digest, keep_id, group_size, kept for every row of a content table."""
     if content.isEmpty():
         groups = content.select("digest", F.struct(F.col("doc.doc_id").alias("doc_id"), "row").alias("stays"),
                                 F.lit(1).cast("long").alias("group_size"))
     else:
-        groups = stored(first_seen(content, f"{folder}/content", folder, files_per_batch), f"{folder}/groups")
+        groups = stored(first_seen(content, source, folder, files_per_batch), f"{folder}/groups")
     repeated = groups.where("group_size > 1").select("digest")
     text = normalised(F.col("doc.text"))
-    mixed = stored(content.join(repeated, "digest", "left_semi").select("digest", text.alias("text")).groupBy("digest")
+    mixed = stored(content.join(if_small(repeated), "digest", "left_semi").select("digest", text.alias("text")).groupBy("digest")
                    .agg((F.min("text") != F.max("text")).alias("mixed")).where("mixed").select("digest"), f"{folder}/mixed")
-    rows = content.select("row", "digest", "doc")
+    rows = content.select("row", F.col("doc.doc_id").alias("doc_id"), "digest")
     if mixed.isEmpty():
         found = rows.join(groups, "digest")
     else:
         apart = content.join(mixed, "digest", "left_semi").withColumn("text", text)
-        order = F.struct((-F.col("n_points")).alias("shorter"), F.col("doc.doc_id").isNull().alias("unnamed"),
-                         F.col("doc.doc_id").alias("doc_id"), "row")
-        own = apart.groupBy("digest", "text").agg(F.min(order).alias("stays"), F.count("*").alias("group_size"))
+        own = apart.groupBy("digest", "text").agg(F.min(F.expr(PRECEDENCE)).alias("stays"), F.count("*").alias("group_size"))
         found = (rows.join(mixed, "digest", "left_anti").join(groups, "digest")
-                 .unionByName(apart.select("row", "digest", "doc", "text").join(own, ["digest", "text"]).drop("text")))
-    return found.select("doc", "digest", F.col("stays.doc_id").alias("keep_id"), "group_size",
+                 .unionByName(apart.select("row", F.col("doc.doc_id").alias("doc_id"), "digest", "text")
+                              .join(own, ["digest", "text"]).drop("text")))
+    return found.select("row", "doc_id", "digest", F.col("stays.doc_id").alias("keep_id"), "group_size",
                         (F.col("row") == F.col("stays.row")).alias("kept"))
 
 
+def duplicate_groups(docs: DataFrame, digest: Callable[[Column], Column] = sha256,
+                     files_per_batch: int | None = None) -> DataFrame:
+    """One row per row of ``docs``: row (a number), doc_id, digest, keep_id, group_size, kept.
+
+    Texts are equal when they are identical without white space. Null texts count as empty and
+    equal each other. Of repeated rows exactly one is kept. A null doc_id comes after all others.
+    Should two different texts share a digest, they form groups of their own. Other columns are
+    ignored, and an empty table gives an empty result.
+    """
+    folder = scratch_folder(docs.sparkSession, "exact-duplicates")
+    content = content_table(docs.select("doc_id", "text"), folder, digest)
+    return judged_rows(content, f"{folder}/content", folder, files_per_batch)
+
+
 def without_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay when of equal texts only one is kept."""
-    return duplicate_groups(docs).where("kept").select("doc.*")
+    """The rows of ``docs``, with all columns, that stay when of equal texts only one is kept."""
+    folder = scratch_folder(docs.sparkSession, "exact-duplicates")
+    content = content_table(docs, folder)
+    dropped = stored(judged_rows(content, f"{folder}/content", folder).where("NOT kept").select("row"), f"{folder}/dropped")
+    return content.join(if_small(dropped), "row", "left_anti").select("doc.*")
 
 
 def run_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document the one that stays of its group of equal texts."""
-    found = duplicate_groups(read(spark, data_dir, "documents").select("doc_id", "text"))
-    return found.select("doc.doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+    found = duplicate_groups(read(spark, data_dir, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
