@@ -26,7 +26,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="voltcast-test-")
-    session = build_session("local[4]", "voltcast-tests", 4, checkpoint_dir=os.path.join(scratch, "ckpt"))
+    session = build_session("local[4]", "voltcast-tests", 4, checkpoint_dir=os.path.join(scratch, "ckpt"),
+                            extra_conf={"spark.driver.memory": "4g"})
     yield session
     session.stop()
 

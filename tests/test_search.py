@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from voltcast.operators.prepare import read_prepared_series
 from voltcast.plans import leaderboard, search
+from voltcast.plans.leaderboard import export_templates
+from voltcast.plans.search import template_candidates
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +69,14 @@ def test_holdout_report(prepared):
     assert out.count() > 0
     assert out.filter(F.size("leaderboard") > search.TOP_REPORTED).count() == 0
     assert out.filter(F.col("n_points").isNotNull() & (F.col("n_points") != search.HOLDOUT_HOURS)).count() == 0
+
+
+def test_exported_templates_can_be_read_for_a_warm_start(spark, sf_small):
+    """Every exported candidate comes back with its parameters; a season of one day is a number of rows."""
+    prepared = read_prepared_series(spark, sf_small).cache()
+    exported = export_templates(prepared)
+    templates = exported.select(F.col("meter_id").alias("template_id"), "meter_id", F.current_timestamp().alias("exported_at"), "body")
+    found = template_candidates(templates).where("supported").select("meter_id", "c.*").collect()
+    seasons = [r for r in found if r.kind == "seasonal"]
+    steps = dict(prepared.groupBy("meter_id").agg(F.min("step_seconds")).collect())
+    assert seasons and all(r.lag_rows == 86400 // steps[r.meter_id] for r in seasons)

@@ -79,3 +79,14 @@ def test_merge_is_idempotent_and_order_free(spark, tmp_path):
     M.merge_lines(spark, everything, root)
     clean = spark.read.parquet(os.path.join(root, "clean")).select("meter_id", "ts", "value")
     assert _sorted(clean, ["meter_id", "ts", "value"]) == want
+
+
+def test_merge_and_stream_by_uri(spark, tmp_path):
+    """A folder named by a URI keeps what earlier batches stored; readings may be one file or a folder of many."""
+    everything = _lines(spark, [r for f in FILES for r in f])
+    want = _sorted(clean_readings(everything), ["meter_id", "ts", "value"])
+    merged = M.merge_deliveries(spark, everything, f"file://{tmp_path}/merge", batches_per_job=1)
+    assert _sorted(merged, ["meter_id", "ts", "value"]) == want
+    everything.repartition(3).write.parquet(str(tmp_path / "data" / "readings.parquet"))
+    streamed = S.run_stream_dedup_readings(spark, f"file://{tmp_path}/data")
+    assert {r[:2] for r in _sorted(streamed, ["meter_id", "ts"])} == {r[:2] for r in want} and streamed.count() == len(want)

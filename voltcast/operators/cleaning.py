@@ -40,10 +40,10 @@ def fill_missing(grid: DataFrame, value: str = "clean_value") -> DataFrame:
     ``grid`` holds ``meter_id, ts, <value>`` with nulls where nothing usable was read.
     """
     before = ordered_window().rowsBetween(Window.unboundedPreceding, 0)
-    after = ordered_window().rowsBetween(0, Window.unboundedFollowing)
+    after = Window.partitionBy("meter_id").orderBy(F.desc("ts")).rowsBetween(Window.unboundedPreceding, 0)
     trailing = ordered_window().rowsBetween(-(TRAILING_ROWS - 1), 0)
     g = (grid.withColumn("prev", F.last(_known(value), ignorenulls=True).over(before))
-         .withColumn("next", F.first(_known(value), ignorenulls=True).over(after))
+         .withColumn("next", F.last(_known(value), ignorenulls=True).over(after))
          .withColumn("roll", F.avg(value).over(trailing))
          .withColumn("mean", F.avg(value).over(meter_window())))
     t = F.unix_seconds("ts")

@@ -101,10 +101,11 @@ OBJECTIVES = ("rmse", "mape", "nrmse")
 
 def _weighted_days(rows: DataFrame, alpha_col: str = "alpha") -> DataFrame:
     """Adds ``p``: the mean of the values 1..7 days back (``back`` map day -> value), day j weighted
-    ``alpha * (1 - alpha) ** (j - 1)`` and renormalised over the days present."""
+    ``alpha * (1 - alpha) ** (j - n)`` with n the nearest day present, and renormalised over the days present."""
     a = F.col(alpha_col)
     entries = F.map_entries("back")
-    weights = F.transform(entries, lambda e: a * F.pow(1 - a, e["key"] - 1))
+    nearest = F.array_min(F.map_keys("back"))
+    weights = F.transform(entries, lambda e: a * F.pow(1 - a, e["key"] - nearest))
     num = F.aggregate(F.zip_with(entries, weights, lambda e, w: e["value"] * w), F.lit(0.0), lambda s, x: s + x)
     den = F.aggregate(weights, F.lit(0.0), lambda s, x: s + x)
     return rows.withColumn("p", F.when(den > 0, num / den))

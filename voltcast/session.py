@@ -61,6 +61,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever store the path names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of one Parquet table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")

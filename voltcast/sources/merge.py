@@ -22,7 +22,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltcast.session import checkpoint_root
+from voltcast.session import checkpoint_root, path_exists
 from voltcast.sources.readings import first_delivered, parse_readings, quarantine
 from voltcast.sources.tables import read_table
 
@@ -38,7 +38,7 @@ def batch_key(received_at: str = "received_at"):
 
 def merged_batches(spark: SparkSession, log_dir: str) -> set[str]:
     """Batch ids already recorded as merged."""
-    if not os.path.exists(log_dir):
+    if not path_exists(spark, log_dir):
         return set()
     return {r.batch for r in spark.read.parquet(log_dir).select("batch").distinct().collect()}
 
@@ -54,13 +54,13 @@ def merge_lines(spark: SparkSession, lines: DataFrame, root: str) -> None:
            .withColumn("day", F.to_date("ts"))).persist()
     days = [r.day for r in new.select("day").distinct().collect()]
     merged = new
-    if days and os.path.exists(clean_dir):
+    if days and path_exists(spark, clean_dir):
         stored = spark.read.parquet(clean_dir).filter(F.col("day").isin(days))
         both = stored.select(*new.columns).unionByName(new)
         merged = first_delivered(both, extra=ORDER).withColumn("day", F.to_date("ts"))
         # Materialise before overwriting the partitions it was read from.
         merged = merged.checkpoint(eager=True)
-    (merged.repartition("day").sortWithinPartitions("meter_id", "ts")
+    (merged.hint("rebalance", "day").sortWithinPartitions("meter_id", "ts")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(clean_dir))
     new.unpersist()
 

@@ -25,16 +25,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltcast.session import checkpoint_root
+from voltcast.session import checkpoint_root, path_exists
 from voltcast.sources.readings import first_delivered, parse_readings, quarantine
 from voltcast.sources.tables import READINGS
 
-#: File name of the readings table inside a data folder.
-READINGS_FILE = "readings.parquet"
-
-#: Event-time lateness allowance for updates and duplicate tracking.
-LATENESS = "31 days"
-
 
 def _touched_days(df: DataFrame) -> list:
     """Distinct event days of a batch: bounded by the calendar, not by the data size."""
@@ -42,7 +36,7 @@ def _touched_days(df: DataFrame) -> list:
 
 
 def _existing(spark: SparkSession, path: str, days: list, batch_id: int) -> DataFrame | None:
-    if not days or not os.path.exists(path):
+    if not days or not path_exists(spark, path):
         return None
     return (spark.read.parquet(path)
             .filter(F.col("day").isin(days) & (F.col("batch_id") != batch_id)))
@@ -59,7 +53,7 @@ def _process_batch(batch: DataFrame, batch_id: int, out: dict, hourly: bool) ->
     days = _touched_days(fresh)
     before = _existing(spark, out["clean"], days, batch_id)
     new = fresh if before is None else fresh.join(before.select("meter_id", "ts"), ["meter_id", "ts"], "left_anti")
-    (new.withColumn("batch_id", F.lit(batch_id)).repartition("day")
+    (new.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day", "batch_id").parquet(out["clean"]))
     if hourly and days:
@@ -67,7 +61,7 @@ def _process_batch(batch: DataFrame, batch_id: int, out: dict, hourly: bool) ->
         per_hour = (clean.groupBy("meter_id", F.date_trunc("hour", "ts").alias("hour_start"))
                     .agg(F.avg("value").alias("mean_kw"), F.count("value").alias("n_values"))
                     .withColumn("day", F.to_date("hour_start")))
-        (per_hour.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (per_hour.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(out["hourly"]))
     fresh.unpersist()
 
@@ -109,14 +103,18 @@ def _fresh_root(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
 
 
+def _readings(data_dir: str) -> str:
+    """Pattern for the readings table: a stream reads a single file only when a pattern names it."""
+    return os.path.join(data_dir, "{readings}.parquet")
+
+
 def run_stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean readings built by the streaming job from the ``readings`` table."""
-    out = run_reading_stream(spark, data_dir, _fresh_root(spark, "stream-dedup"), hourly=False,
-                             file_glob=READINGS_FILE)
+    out = run_reading_stream(spark, _readings(data_dir), _fresh_root(spark, "stream-dedup"), hourly=False)
     return clean_table(spark, out)
 
 
 def run_stream_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly means maintained by the streaming job from the ``readings`` table."""
-    out = run_reading_stream(spark, data_dir, _fresh_root(spark, "stream-hourly"), file_glob=READINGS_FILE)
+    out = run_reading_stream(spark, _readings(data_dir), _fresh_root(spark, "stream-hourly"))
     return hourly_table(spark, out)
