@@ -114,6 +114,17 @@ def run_ets_grid_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return ets_grid_forecast(read_prepared_series(spark, data_dir))
 
 
+def candidate_windows(jan: DataFrame, window: int = MOTIF_WINDOW) -> DataFrame:
+    """January windows with a day after them, beside the meter's last one: ``meter_id, e, n, day_len, win, q``."""
+    frame = Window.partitionBy("meter_id").orderBy("pos").rowsBetween(-(window - 1), 0)
+    wins = (jan.withColumn("win", F.collect_list("value").over(frame))
+            .select("meter_id", F.col("pos").alias("e"), "n", "day_len", "win"))
+    query = wins.filter(F.col("e") == F.col("n")).select("meter_id", F.col("win").alias("q"))
+    return (wins.filter((F.col("e") >= window) & (F.col("e") <= F.col("n") - F.col("day_len"))
+                        & (F.size("win") == window))
+            .join(query, "meter_id"))
+
+
 def nearest_window_forecast(prepared: DataFrame, window: int = MOTIF_WINDOW,
                             neighbours: int = MOTIF_NEIGHBOURS) -> DataFrame:
     """Mean continuation of the ``neighbours`` January windows closest (Euclidean) to the last one.
@@ -124,13 +135,7 @@ def nearest_window_forecast(prepared: DataFrame, window: int = MOTIF_WINDOW,
     equi-join on (meter_id, pos).
     """
     jan = january_fit_frame(prepared)
-    frame = Window.partitionBy("meter_id").orderBy("pos").rowsBetween(-(window - 1), 0)
-    wins = (jan.withColumn("win", F.collect_list("value").over(frame))
-            .select("meter_id", F.col("pos").alias("e"), "n", "day_len", "win"))
-    query = wins.filter(F.col("e") == F.col("n")).select("meter_id", F.col("win").alias("q"))
-    cands = (wins.filter((F.col("e") >= window) & (F.col("e") <= F.col("n") - F.col("day_len"))
-                         & (F.size("win") == window))
-             .join(query, "meter_id"))
+    cands = candidate_windows(jan, window)
     sq = F.aggregate(F.zip_with("win", "q", lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, d: acc + d)
     ranked = cands.withColumn("dist", F.sqrt(sq))
     top = Window.partitionBy("meter_id").orderBy("dist", "e")
@@ -147,6 +152,49 @@ def run_nearest_window_forecast(spark: SparkSession, data_dir: str) -> DataFrame
     return nearest_window_forecast(read_prepared_series(spark, data_dir))
 
 
+def window_distances() -> dict[str, Column]:
+    """Distances between the arrays ``win`` and ``q``."""
+    def total(term) -> Column:
+        return F.aggregate(F.zip_with("win", "q", term), F.lit(0.0), lambda acc, d: acc + d)
+
+    def relative(x, y):
+        size = F.abs(x) + F.abs(y)
+        return F.when(size == 0, 0.0).otherwise(F.abs(x - y) / size)
+
+    return {"cityblock": total(lambda x, y: F.abs(x - y)),
+            "chebyshev": F.array_max(F.zip_with("win", "q", lambda x, y: F.abs(x - y))),
+            "canberra": total(relative)}
+
+
+def motif_distance_variants(prepared: DataFrame, window: int = MOTIF_WINDOW,
+                            neighbours: int = MOTIF_NEIGHBOURS) -> DataFrame:
+    """Median and rank-weighted mean continuation of the nearest January windows under three distances.
+
+    Distances are compared after rounding to 9 decimals, and equal ones by the earlier end. Of m
+    windows the nearest weighs m and the farthest 1.
+    """
+    jan = january_fit_frame(prepared)
+    each = F.explode(F.array(*[F.struct(F.lit(name).alias("distance"), F.round(d, 9).alias("dist"))
+                               for name, d in window_distances().items()]))
+    group = Window.partitionBy("meter_id", "distance")
+    chosen = (candidate_windows(jan, window).select("meter_id", "e", "day_len", each.alias("x"))
+              .select("meter_id", "e", "day_len", "x.distance", "x.dist")
+              .withColumn("r", F.row_number().over(group.orderBy("dist", "e"))).filter(F.col("r") <= neighbours)
+              .withColumn("weight", F.count(F.lit(1)).over(group) - F.col("r") + 1)
+              .select("meter_id", "distance", "e", "weight", F.explode(F.sequence(F.lit(1), F.col("day_len"))).alias("h"))
+              .withColumn("src", F.col("e") + F.col("h")))
+    later = jan.select("meter_id", F.col("pos").alias("src"), "value")
+    mixed = chosen.join(later, ["meter_id", "src"]).groupBy("meter_id", "distance", "h").agg(
+        F.percentile("value", 0.5).alias("yhat_median"),
+        (F.sum(F.col("weight") * F.col("value")) / F.sum("weight")).alias("yhat_weighted"))
+    return (forecast_targets(january_summary(jan)).join(mixed, ["meter_id", "h"])
+            .select("meter_id", "distance", "ts", F.col("h").cast("int"), "yhat_median", "yhat_weighted"))
+
+
+def run_motif_distance_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return motif_distance_variants(read_prepared_series(spark, data_dir))
+
+
 # DuckDB statement of the nearest-window forecast over the prepared series.
 NEAREST_WINDOW_FORECAST_SQL = _JANUARY + r""",
 wins AS (
@@ -173,6 +221,28 @@ cont AS (
 SELECT t.meter_id, t.ts, t.h, c.yhat FROM targets t JOIN cont c ON c.meter_id = t.meter_id AND c.h = t.h
 """
 
+# DuckDB statement of the nearest windows under other distances.
+MOTIF_DISTANCE_VARIANTS_SQL = _JANUARY + r""",
+pairs AS (
+  SELECT a.meter_id, a.pos + 12 - i.i AS e, any_value(a.day_len) AS day_len,
+         round(sum(abs(a.value - b.value)), 9) AS cityblock, round(max(abs(a.value - b.value)), 9) AS chebyshev,
+         round(sum(CASE WHEN abs(a.value) + abs(b.value) = 0 THEN 0
+                        ELSE abs(a.value - b.value) / (abs(a.value) + abs(b.value)) END), 9) AS canberra
+  FROM range(1, 13) i(i) JOIN jan b ON true JOIN jan a ON a.meter_id = b.meter_id
+  WHERE b.pos = b.n - 12 + i.i AND a.pos + 12 - i.i BETWEEN 12 AND a.n - a.day_len
+  GROUP BY a.meter_id, a.pos + 12 - i.i HAVING count(*) = 12
+),
+chosen AS (
+  SELECT *, row_number() OVER (PARTITION BY meter_id, distance ORDER BY dist, e) AS r
+  FROM (UNPIVOT pairs ON cityblock, chebyshev, canberra INTO NAME distance VALUE dist)
+  QUALIFY r <= 10
+),
+sized AS (SELECT *, count(*) OVER (PARTITION BY meter_id, distance) - r + 1 AS w FROM chosen)
+SELECT t.meter_id, c.distance, t.ts, t.h, median(j.value) AS yhat_median, sum(c.w * j.value) / sum(c.w) AS yhat_weighted
+FROM targets t JOIN sized c ON c.meter_id = t.meter_id JOIN jan j ON j.meter_id = t.meter_id AND j.pos = c.e + t.h
+GROUP BY t.meter_id, c.distance, t.ts, t.h
+"""
+
 # DuckDB statement of the harmonic forecast: line, residual sums per candidate period, two strongest kept.
 FOURIER_HARMONIC_FORECAST_SQL = _JANUARY + _LINE + r""",
 res AS (

@@ -125,8 +125,8 @@ def training_window_rows(prepared: DataFrame) -> DataFrame:
             .select("meter_id", "fit_id", "fit_origin", "ts", "value", "step_seconds"))
 
 
-def sample_age_weights(prepared: DataFrame, decay: float = 3.0) -> DataFrame:
-    """Linear and exponential age weights of each training-window row.
+def aged_rows(prepared: DataFrame, decay: float = 3.0) -> DataFrame:
+    """Training-window rows with their rank ``pos`` and their weights ``linear_w`` and ``exp_w``.
 
     The window is a contiguous piece of a gap-free grid, so the rank is arithmetic on
     the instant and only the window's first instant and size are needed.
@@ -136,11 +136,42 @@ def sample_age_weights(prepared: DataFrame, decay: float = 3.0) -> DataFrame:
     pos = ((F.unix_seconds("ts") - F.unix_seconds(F.min("ts").over(w))) / F.col("step_seconds") + 1).cast("int")
     n = F.count(F.lit(1)).over(w)
     return (rows.withColumn("pos", pos).withColumn("n", n)
-            .select("meter_id", "fit_origin", "ts", "pos",
+            .select("meter_id", "fit_origin", "ts", "value", "pos",
                     (F.col("pos") / F.col("n")).alias("linear_w"),
                     F.exp(-decay * (F.col("n") - F.col("pos")) / F.col("n")).alias("exp_w")))
 
 
+def sample_age_weights(prepared: DataFrame, decay: float = 3.0) -> DataFrame:
+    """Linear and exponential age weights of each training-window row."""
+    return aged_rows(prepared, decay).drop("value")
+
+
+def age_weight_comparison(prepared: DataFrame) -> DataFrame:
+    """Errors per meter of daily-profile forecasts without weights, and with either kind of age weight.
+
+    The profile of a fit is the weighted mean at each time of day in its training window.
+    """
+    time_of_day = (F.unix_seconds("ts") % DAY).alias("tod")
+    weights = {"none": F.lit(1.0), "linear": F.col("linear_w"), "exponential": F.col("exp_w")}
+    profiles = aged_rows(prepared).groupBy("meter_id", "fit_origin", time_of_day).agg(
+        *[(F.sum(w * F.col("value")) / F.sum(w)).alias(name) for name, w in weights.items()])
+    fit = F.floor((F.unix_seconds("ts") - FIRST_ORIGIN_S) / FIT_EVERY)
+    test = (prepared.filter((F.col("ts") >= F.lit(FIRST_ORIGIN)) & (F.col("ts") < F.lit(dt.datetime(2017, 1, 1))))
+            .select("meter_id", "value", time_of_day,
+                    F.timestamp_seconds(F.lit(FIRST_ORIGIN_S) + fit * FIT_EVERY).alias("fit_origin")))
+    kinds = F.explode(F.array(*[F.struct(F.lit(name).alias("weighting"), (F.col("value") - F.col(name)).alias("e"))
+                                for name in weights]))
+    errors = (test.join(profiles, ["meter_id", "fit_origin", "tod"]).select("meter_id", kinds.alias("x"))
+              .groupBy("meter_id", "x.weighting")
+              .agg(F.count(F.lit(1)).alias("n_points"), F.sqrt(F.avg(F.col("x.e") ** 2)).alias("rmse"),
+                   F.avg(F.abs("x.e")).alias("mae")))
+    return errors.withColumns({c: F.when(F.col(c) < 1e-9, 0.0).otherwise(F.col(c)) for c in ("rmse", "mae")})
+
+
+def run_age_weight_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return age_weight_comparison(read_prepared_series(spark, data_dir))
+
+
 def run_sample_age_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample_age_weights(read_prepared_series(spark, data_dir))
 
@@ -200,3 +231,29 @@ SELECT meter_id, fit_origin, ts, CAST(pos AS INT) AS pos, pos / n AS linear_w,
        exp(-3.0 * (n - pos) / n) AS exp_w
 FROM ranked
 """
+
+AGE_WEIGHT_COMPARISON_SQL = "WITH " + SCHEDULE_CTE + r""",
+ranked AS (
+  SELECT meter_id, fit_origin, value, CAST(ts AS TIME) AS tod,
+         row_number() OVER (PARTITION BY meter_id, fit_origin ORDER BY ts) AS pos,
+         count(*) OVER (PARTITION BY meter_id, fit_origin) AS n
+  FROM window_rows
+),
+profiles AS (
+  SELECT meter_id, fit_origin, tod, avg(value) AS "none", sum(value * pos) / sum(pos) AS linear,
+         sum(value * exp(-3.0 * (n - pos) / n)) / sum(exp(-3.0 * (n - pos) / n)) AS exponential
+  FROM ranked GROUP BY meter_id, fit_origin, tod
+),
+errors AS (
+  SELECT p.meter_id, w.weighting, p.value - w.yhat AS e
+  FROM prepared_series p
+  JOIN profiles f ON f.meter_id = p.meter_id AND f.tod = CAST(p.ts AS TIME)
+   AND f.fit_origin <= p.ts AND f.fit_origin > p.ts - INTERVAL 7 DAY,
+  LATERAL (VALUES ('none', f."none"), ('linear', f.linear), ('exponential', f.exponential)) w(weighting, yhat)
+  WHERE p.ts >= TIMESTAMP '2016-02-01' AND p.ts < TIMESTAMP '2017-01-01'
+)
+SELECT meter_id, weighting, count(*) AS n_points,
+       CASE WHEN sqrt(avg(e * e)) < 1e-9 THEN 0 ELSE sqrt(avg(e * e)) END AS rmse,
+       CASE WHEN avg(abs(e)) < 1e-9 THEN 0 ELSE avg(abs(e)) END AS mae
+FROM errors GROUP BY meter_id, weighting
+"""
