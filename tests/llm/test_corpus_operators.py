@@ -106,6 +106,16 @@ def test_shards_are_near_equal_and_maps_keep_versions(spark, docs):
     assert sorted(r["size"] for r in odd) == sorted(len((t or "").encode()) + 1 for _, t, *_ in odd_rows())
 
 
+def test_words_have_the_tokens_that_the_tokenizer_gives():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    words = packing.WordTokens(tokenizer)
+    for word in ["", ",", "Word,", "don't.", "'s,", "1.", "a.,", "ΣΑΣ", "İx", "H\u0331x", "a\u0301", "a\u0301,", "\u1100\u1161",
+                 "ªº", "中文,", "a\u200db", "a\tb", "\U00010400x", "हिन्दी", "<|endoftext|>"]:
+        assert np.frombuffer(words[word], "<u4").tolist() == tokenizer.encode(word, add_special_tokens=False).ids, word
+
+
 def test_packing_round_trip(docs):
     from tokenizers import Tokenizer
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

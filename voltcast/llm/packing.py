@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +28,44 @@ CAPACITY, END = 2048, 0
 WORDS_KEPT, NUMBERED_AT_ONCE = 400_000, 20_000
 
 
-class WordTokens(dict):
-    """Token ids of words as little-endian unsigned 32-bit numbers, remembered for the first words met."""
+class LetterForms(dict):
+    """How a tokenizer writes single letters for its model, by code point; others than letters become a space."""
 
     def __init__(self, tokenizer) -> None:
         super().__init__()
         self.tokenizer = tokenizer
 
+    def parts(self, text: str) -> list[str]:
+        """What the tokenizer's model gets to see of a text."""
+        return [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(text))]
+
+    def __missing__(self, code: int) -> str:
+        parts = self.parts(f"a{chr(code)}a")
+        inside = len(parts) == 1 and len(parts[0]) > 2 and parts[0][0] == parts[0][-1] == "a"
+        self[code] = parts[0][1:-1] if inside else " "
+        return self[code]
+
+
+class WordTokens(dict):
+    """Token ids of words as little-endian unsigned 32-bit numbers, remembered for the first words met.
+
+    Words of letters alone go straight to the tokenizer's model, which takes less than half the time.
+    """
+
+    def __init__(self, tokenizer) -> None:
+        super().__init__()
+        self.tokenizer, self.model, self.forms = tokenizer, tokenizer.model, LetterForms(tokenizer)
+        self.marks = {mark for mark in ".,;:!?" if self.forms.parts(f"a{mark}") == ["a", mark]}
+
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        form = word.translate(self.forms)
+        if len(word) > 1 and word[-1] in self.marks and form[-2] != " ":
+            ids = self[word[:-1]] + self[word[-1]]
+        else:
+            plain = form and " " not in form and is_normalized("NFC", word)
+            found = ([token.id for token in self.model.tokenize(form)] if plain
+                     else self.tokenizer.encode(word, add_special_tokens=False).ids)
+            ids = np.array(found, dtype="<u4").tobytes()
         if len(self) < WORDS_KEPT:
             self[word] = ids
         return ids
@@ -44,21 +75,27 @@ class WordTokens(dict):
         return b"".join([self[word] for word in text.replace("\n", " ").split(" ")])
 
 
+@lru_cache(maxsize=1)
+def word_tokens(model: str) -> WordTokens:
+    """The words of a tokenizer, given as JSON; a Python worker keeps them from one task to the next."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return WordTokens(Tokenizer.from_str(model))
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
     """doc_id, piece, start, length, ids: each document's tokens and the end token, in pieces.
 
     Only documents longer than ``capacity`` have more than one piece. ``ids`` holds little-endian
     unsigned 32-bit numbers. A null text is empty and has the end token alone. The tokenizer must
-    drop white space, as then a text's tokens are those of its words.
+    normalise to NFC and drop white space, as then a text's tokens are those of its words.
     """
     model = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text())
     end = np.array([END], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        words = WordTokens(Tokenizer.from_str(model.value))
+        words = word_tokens(model.value)
         for batch in batches:
             for first in range(0, len(batch), 500):
                 part = batch.slice(first, 500)
