@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 import numpy as np
@@ -10,8 +11,6 @@ from pyspark.sql import functions as F
 
 from voltcast.operators.prepare import read_prepared_series
 from voltcast.plans import leaderboard, search
-from voltcast.plans.leaderboard import export_templates
-from voltcast.plans.search import template_candidates
 
 
 @pytest.fixture(scope="module")
@@ -71,12 +70,22 @@ def test_holdout_report(prepared):
     assert out.filter(F.col("n_points").isNotNull() & (F.col("n_points") != search.HOLDOUT_HOURS)).count() == 0
 
 
-def test_exported_templates_can_be_read_for_a_warm_start(spark, sf_small):
-    """Every exported candidate comes back with its parameters; a season of one day is a number of rows."""
-    prepared = read_prepared_series(spark, sf_small).cache()
-    exported = export_templates(prepared)
-    templates = exported.select(F.col("meter_id").alias("template_id"), "meter_id", F.current_timestamp().alias("exported_at"), "body")
-    found = template_candidates(templates).where("supported").select("meter_id", "c.*").collect()
-    seasons = [r for r in found if r.kind == "seasonal"]
-    steps = dict(prepared.groupBy("meter_id").agg(F.min("step_seconds")).collect())
-    assert seasons and all(r.lag_rows == 86400 // steps[r.meter_id] for r in seasons)
+def test_warm_start_from_exported_templates_finds_the_same_order(prepared):
+    """Every exported candidate comes back with its scores, best first."""
+    board = search.automatic_search(prepared, generations=1).cache()
+    exported = search.export_templates(prepared, board).cache()
+    templates = exported.select(F.col("meter_id").alias("template_id"), "meter_id", "body")
+    warm = {}
+    for r in search.warm_start_search(prepared, templates).orderBy("meter_id", "rank").collect():
+        warm.setdefault(r.meter_id, []).append((r.model, round(r.smape, 6)))
+    want, taken = {}, {}
+    for r in board.orderBy("meter_id", "rank").collect():
+        key = (r.meter_id, r.model)
+        taken[key] = taken.get(key, 0) + 1
+        if taken[key] <= 3 and len(want.setdefault(r.meter_id, [])) < 15:
+            want[r.meter_id].append((r.model, round(r.smape, 6)))
+    assert warm == want and exported.count() == len(want) > 0
+    for row in exported.collect():
+        body = json.loads(row.body)
+        assert all(list(part) == [str(i) for i in range(len(want[row.meter_id]))] for part in body.values())
+        assert len(set(body["ID"].values())) == len(body["ID"])
