@@ -183,6 +183,12 @@ def test_main_text_of_made_up_pages(spark):
     assert all(got[i] == f"Title {i} {words(i, 30)} & more End" for i in range(40)) and got[90] == got[91] == ""
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "<body class=x>", "<noscript><link></noscript><body>"])
+def test_a_head_without_an_end_tag_hides_nothing(start):
+    page = web_text.Page(f"<html><head><meta charset=utf-8><title>Name</title>{start}<p>First</p><p>Second</p>")
+    assert page.text(np.ones(len(page.described()))) == "First Second"
+
+
 def labelled(spark):
     rows = [(i, words(i, 60) if i % 2 else " ".join(w.upper() + "!!" for w in words(i, 60).split()), i % 2) for i in range(300)]
     return spark.createDataFrame(rows, "doc_id long, text string, label int")

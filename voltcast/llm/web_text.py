@@ -38,6 +38,8 @@ _ENDED_BY = {"p": frozenset(("address article aside blockquote div dl fieldset f
              "li": frozenset(("li",)), "tr": frozenset(("tr",)), "td": frozenset(("td", "th", "tr")),
              "th": frozenset(("td", "th", "tr")), "dt": frozenset(("dt", "dd")), "dd": frozenset(("dt", "dd")),
              "option": frozenset(("option",))}
+#: Elements that may stand in a head; any other one ends it, as text does.
+_IN_HEAD = frozenset(("base", "head", "html", "link", "meta", "noscript", "script", "style", "template", "title"))
 _WORD = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"[\x20\x09-\x0D]+")
 
@@ -54,6 +56,8 @@ class Page(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.open[-1][0] == "head" and tag not in _IN_HEAD:
+            self.handle_endtag("head")
         if tag in _VOID:
             if tag in ("br", "hr"):
                 self.runs.append((self.open[-1][1], " "))
@@ -93,6 +97,8 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and not _SPACE.fullmatch(data):
+            self.handle_endtag("head")
         if not self.skipped:
             self.runs.append((self.open[-1][1], data))
 
