@@ -189,6 +189,12 @@ def test_a_head_without_an_end_tag_hides_nothing(start):
     assert page.text(np.ones(len(page.described()))) == "First Second"
 
 
+def test_text_directly_in_the_body_is_kept(spark):
+    pages = [(1, "u", "<body>First <b>line</b>\n<i>goes</i> on<br>Second line<div class=menu>Home</div>Third</body>"), (2, "u", "Only <b>text</b>")]
+    found = web_text.main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {1: "First line goes on Second line Third", 2: "Only text"}
+
+
 def labelled(spark):
     rows = [(i, words(i, 60) if i % 2 else " ".join(w.upper() + "!!" for w in words(i, 60).split()), i % 2) for i in range(300)]
     return spark.createDataFrame(rows, "doc_id long, text string, label int")

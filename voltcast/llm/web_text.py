@@ -51,7 +51,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.words, self.runs = ["html"], [-1], [frozenset()], []
         self.open: list[tuple[str, int]] = [("html", 0)]
-        self.skipped = 0
+        self.skipped = self.loose = 0
         self.feed(html)
         self.close()
 
@@ -76,15 +76,21 @@ class Page(HTMLParser):
                 break
         node = self.open[-1][1]
         if tag not in _INLINE:
-            self.tags.append(tag)
-            self.parents.append(node)
-            node = len(self.tags) - 1
-            self.words.append(frozenset(_WORD.findall(" ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())))
+            words = frozenset(_WORD.findall(" ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()))
+            self.loose = 0
+            node = self.added(tag, node, words)
             self.runs.append((node, " "))
         elif tag == "a":
             self.runs.append((node, None))
         self.open.append((tag, node))
 
+    def added(self, tag: str, parent: int, words: frozenset[str] = frozenset()) -> int:
+        """Number of a new element."""
+        self.tags.append(tag)
+        self.parents.append(parent)
+        self.words.append(words)
+        return len(self.tags) - 1
+
     def handle_endtag(self, tag: str) -> None:
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] == tag:
@@ -100,7 +106,12 @@ class Page(HTMLParser):
         if self.open[-1][0] == "head" and not _SPACE.fullmatch(data):
             self.handle_endtag("head")
         if not self.skipped:
-            self.runs.append((self.open[-1][1], data))
+            node = self.open[-1][1]
+            if not node:  # Text directly in the body counts as an element that lasts up to the next block.
+                if not self.loose and not _SPACE.fullmatch(data):
+                    self.loose = self.added("text", 0)
+                node = self.loose
+            self.runs.append((node, data))
 
     def described(self) -> np.ndarray:
         """A row of features for every element."""
@@ -152,8 +163,7 @@ class Page(HTMLParser):
         kept[0] = True
         for i in range(1, len(gain)):
             kept[i] = kept[self.parents[i]] and gain[i] > 0
-        # Text outside every element has no score of its own and counts as a menu or a notice.
-        parts = [text for node, text in self.runs if text and (node and kept[node] or text == " ")]
+        parts = [text for node, text in self.runs if text and (kept[node] or text == " ")]
         return _SPACE.sub(" ", "".join(parts)).strip(" ")
 
 
