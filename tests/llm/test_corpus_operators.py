@@ -195,6 +195,21 @@ def test_text_directly_in_the_body_is_kept(spark):
     assert {r.page_id: r.text for r in found} == {1: "First line goes on Second line Third", 2: "Only text"}
 
 
+def test_parts_with_unlisted_names_are_no_main_text(spark):
+    """The adverts, menus and readers' comments are made up for the test."""
+    inserts = ["<ul>" + "".join(f"<li><a href=x>Go {k}</a></li>" for k in range(7)) + "</ul>", "Buy seven lamps <a href=x>order here now</a>",
+               "".join(f"<div><a href=u>Ann {k}</a><p>I liked this one a lot {k}</p></div>" for k in range(5))]
+    pages = []
+    for i in range(60):
+        insert = f"<div class=zq7>{inserts[i % 3]}</div>" if i < 6 else ""
+        text = "".join(f"<p>{words(9 * i + k, 20 + 9 * k)}</p>{insert if k == 2 else ''}" for k in range(5))
+        tag = "div" if i < 6 else "article"
+        pages.append((i, "u", f"<nav><a href=x>Home {i}</a></nav><{tag}><h1>Title {i}</h1>{text}</{tag}><div class=ad>{words(i, 9)}</div>"))
+    found = web_text.main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    want = {i: " ".join([f"Title {i}", *[words(9 * i + k, 20 + 9 * k) for k in range(5)]]) for i in range(60)}
+    assert {r.page_id: r.text for r in found} == want
+
+
 def labelled(spark):
     rows = [(i, words(i, 60) if i % 2 else " ".join(w.upper() + "!!" for w in words(i, 60).split()), i % 2) for i in range(300)]
     return spark.createDataFrame(rows, "doc_id long, text string, label int")

@@ -138,11 +138,12 @@ class Page(HTMLParser):
             p = parents[i]
             depth[i], above[i], within[i], place[i] = depth[p] + 1, above[i] or above[p], within[i] or within[p], seen[p]
             seen[p] += 1
-        siblings = children[np.maximum(parents, 0)]
+        around = np.maximum(parents, 0)
+        siblings, linked, dense = children[around], links / np.maximum(total, 1), total / tags
         self.own, self.total = own, total
         return np.column_stack([
-            aside, article, above, within, depth, np.log1p(own), np.log1p(total), links / np.maximum(total, 1),
-            total / tags, total / max(total[0], 1), siblings, place / np.maximum(siblings, 1),
+            aside, article, above, within, depth, np.log1p(own), np.log1p(total), linked, dense, linked[around], dense[around],
+            total / max(total[0], 1), siblings, place / np.maximum(siblings, 1),
             [t in ("p", "blockquote", "pre") for t in self.tags], [t[0] == "h" and t[1:].isdigit() for t in self.tags]])
 
     def marked(self) -> np.ndarray:
@@ -153,6 +154,24 @@ class Page(HTMLParser):
             out[i] = not apart and (out[self.parents[i]] or self.tags[i] in ("article", "main"))
         return out
 
+    def unnamed(self, chosen: np.ndarray, plain: bool = False) -> None:
+        """Take the telling names from the ``chosen`` elements; ``plain`` ones lose every tag."""
+        for i in np.flatnonzero(chosen):
+            self.words[i] = frozenset()
+            if plain or self.tags[i] in ASIDE_TAGS or self.tags[i] in ("article", "main"):
+                self.tags[i] = "div"
+
+    def flattened(self, inside: np.ndarray) -> np.ndarray:
+        """Make the text of all elements ``inside`` one that lies directly in the body; 1 for it and 0 for the others."""
+        first = int(inside.argmax())
+        kept = [i for i in range(len(self.tags)) if i == first or not inside[i]]
+        at = dict(zip(kept, range(len(kept))))
+        self.runs = [(at[first if inside[node] else node], text) for node, text in self.runs]
+        self.parents = [-1] + [0 if i == first or inside[self.parents[i]] else at[self.parents[i]] for i in kept[1:]]
+        self.tags = ["text" if i == first else self.tags[i] for i in kept]
+        self.words = [frozenset() if i == first else self.words[i] for i in kept]
+        return inside[kept]
+
     def text(self, scores: np.ndarray) -> str:
         """Text of the best choice of elements, of which each lies in chosen ones only."""
         gain = scores * (self.own + 0.1 * self.total + 1)
@@ -167,20 +186,60 @@ class Page(HTMLParser):
         return _SPACE.sub(" ", "".join(parts)).strip(" ")
 
 
-def with_insert(html: str, seed: int) -> str:
+def with_insert(html: str, seed: int, alike: bool = False) -> str:
     """The page with one more element inside its article, of a kind that does not belong to the text.
 
-    Such pages, made up for fitting only, teach the trees what else an article may hold.
+    It is a menu, an advert or readers' comments, or with ``alike`` a piece that only its name tells
+    from the article. Such pages, made up for fitting only, teach the trees what else an article may hold.
     """
     rng = np.random.default_rng(seed)
     ends = [m.end() for m in re.finditer("</p>|</h1>", html)]
     if not ends:
         return html
     at = ends[rng.integers(len(ends))]
-    tag = str(rng.choice([*sorted(ASIDE_TAGS), "div", "section", "ul", "p"]))
+    words = re.sub("<[^>]*>", " ", html[at:at + 4000]).replace("<", " ").replace(">", " ").split() or ["more"]
+
+    def some(least: int, most: int) -> str:
+        first = rng.integers(len(words))
+        return " ".join(words[first:first + rng.integers(least, most)])
+
+    tag = str(rng.choice([*sorted(ASIDE_TAGS), "div", "section", "ul", "p"] if alike else ["aside", "div", "section"]))
     word = str(rng.choice(sorted(ASIDE_WORDS))) if tag not in ASIDE_TAGS else ""
-    text = _SPACE.sub(" ", re.sub("<[^>]*>", " ", html[at:at + int(rng.integers(40, 900))])).replace("<", " ").replace(">", " ")
-    return f'{html[:at]}<{tag} class="{word}"><p>{text}</p></{tag}>{html[at:]}'
+    kind = 3 if alike else rng.integers(3)
+    if kind == 0:
+        held = "<ul>" + "".join(f"<li><a>{some(1, 5)}</a></li>" for _ in range(rng.integers(3, 15))) + "</ul>"
+    elif kind == 1:
+        held = f"{some(3, 20)} <a>{some(2, 8)}</a>"
+    elif kind == 2:
+        held = "".join(f"<div><a>{some(1, 4)}</a><p>{some(3, 40)}</p></div>" for _ in range(rng.integers(2, 10)))
+    else:
+        held = f"<p>{some(8, 150)}</p>"
+    return f'{html[:at]}<{tag} class="{word}">{held}</{tag}>{html[at:]}'
+
+
+def examples(html: str, seed: int) -> Iterator[np.ndarray]:
+    """Labels and features of all elements of a page that marks its article, and of variants of it.
+
+    Most variants hide the names that the labels come from: of what is set apart, of all elements, or
+    with the article as text directly in the body. There, size, links, depth and siblings have to tell.
+    """
+    def rows(page: Page, labels: np.ndarray) -> np.ndarray:
+        return np.column_stack([labels, page.described()])[1:].astype(np.float32)
+
+    for source in (html, with_insert(html, seed), with_insert(html, seed + 1)):
+        page = Page(source)
+        labels = page.marked()
+        if source is html:
+            yield rows(page, labels)
+        page.unnamed(labels == 0)
+        yield rows(page, labels)
+        page.unnamed(labels >= 0, plain=True)
+        yield rows(page, labels)
+        if source is html and labels.any():
+            labels = page.flattened(labels)
+            yield rows(page, labels)
+    page = Page(with_insert(html, seed + 2, alike=True))
+    yield rows(page, page.marked())
 
 
 class Trees:
@@ -228,14 +287,11 @@ def fitted(pages: DataFrame, sample: int = SAMPLE) -> Trees | None:
     def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for i, html in enumerate(batch["html"]):
-                for source in (html, with_insert(html, len(html) + i), with_insert(html, len(html) + i + 1)):
-                    page = Page(source)
-                    rows = np.column_stack([page.marked(), page.described()])[1:400]
-                    yield pd.DataFrame({"nodes": [rows.astype(np.float32).tobytes()]})
+                yield pd.DataFrame({"nodes": [rows.tobytes() for rows in examples(html, len(html) + i)]})
 
     marked = pages.where(F.lower("html").rlike("<(article|main)[ >]")).select(F.col("html").cast("string"))
     chosen = marked.orderBy(F.xxhash64("html")).limit(sample).mapInPandas(described, "nodes binary").collect()
-    rows = np.frombuffer(b"".join(row["nodes"] for row in chosen), dtype=np.float32).reshape(-1, 15).astype(np.float64)
+    rows = np.frombuffer(b"".join(row["nodes"] for row in chosen), dtype=np.float32).reshape(-1, 17)
     return Trees(rows[:, 1:], rows[:, 0]) if len(rows) and 0 < rows[:, 0].mean() < 1 else None
 
 
