@@ -235,6 +235,15 @@ def test_rates_reach_their_targets(spark, docs):
     assert mixing.mixed(docs, table.limit(0), {"en": 1.0, "de": 1.0}).count() == len(odd_rows())
 
 
+@pytest.mark.parametrize("low", [0.0, 1.0])
+def test_a_rare_domain_reaches_its_target(spark, low):
+    rows = [(i, ("der die das und " if i % 100 == 0 else "the of and with ") * 8, "de" if i % 100 == 0 else "en") for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    found = mixing.mixed(table, table, {"en": 0.7, "de": 0.3}, low).toPandas()
+    totals = (np.stack(found.posterior) * (found.tokens * found.rate).to_numpy()[:, None]).sum(axis=0)
+    assert totals[1] / totals.sum() == pytest.approx(0.3, abs=0.003) and found.rate.min() >= low
+
+
 def test_empty_tables(spark, empty):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     none = empty.select("doc_id", F.lit(1).alias("label"))

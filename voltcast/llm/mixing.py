@@ -53,23 +53,23 @@ def with_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str], sa
                          F.array(*[F.coalesce(F.get(each, F.lit(i)), F.lit(0.0)) for i in range(len(domains))]).alias("posterior"))
 
 
-def _rate(steps: list[list[float]], low: float, high: float) -> Column:
+def _rate(steps: list[list[float]], low: float) -> Column:
     """A document's rate after the given gradient steps, each followed by the projection."""
     if not steps:
-        return F.lit(min(max(1.0, low), high))
+        return F.lit(max(1.0, low))
     moves = F.array(*[F.array(*[F.lit(x) for x in step]) for step in steps])
 
     def moved(rate: Column, move: Column) -> Column:
         along = F.aggregate(F.zip_with("posterior", move, lambda p, x: p * x), F.lit(0.0), lambda a, b: a + b)
-        return F.greatest(F.lit(low), F.least(F.lit(high), rate + along))
+        return F.greatest(F.lit(low), rate + along)
 
-    return F.aggregate(moves, F.lit(min(max(1.0, low), high)), moved)
+    return F.aggregate(moves, F.lit(max(1.0, low)), moved)
 
 
-def document_rates(posteriors: DataFrame, targets: dict[str, float], low: float = 0.0, high: float = 8.0) -> DataFrame:
+def document_rates(posteriors: DataFrame, targets: dict[str, float], low: float = 0.0) -> DataFrame:
     """Add rate to stored ``posteriors``, so that expected tokens by domain have the target weights.
 
-    Rates lie between ``low`` and ``high``. With ``low`` 0 the corpus keeps its size; with a higher
+    Rates are at least ``low`` and as high as a rare domain needs. With ``low`` 0 the corpus keeps its size; with a higher
     one the total is the smallest in which no domain has to shrink. Domains without any tokens are
     left out of the match. Distances to the targets count in parts of a domain's present tokens,
     with which a full step never overshoots.
@@ -88,13 +88,13 @@ def document_rates(posteriors: DataFrame, targets: dict[str, float], low: float
     steps: list[list[float]] = []
     before = 0.0
     while any(live) and len(steps) < ITERATIONS:
-        gaps = [(w - x) / h if on else 0.0 for w, x, h, on in zip(wanted, totals(_rate(steps, low, high)), have, live)]
+        gaps = [(w - x) / h if on else 0.0 for w, x, h, on in zip(wanted, totals(_rate(steps, low)), have, live)]
         worst = max(map(abs, gaps))
         if worst < GAP or abs(worst - before) < GAP / 10:
             break
         before = worst
         steps.append(gaps)
-    return posteriors.withColumn("rate", _rate(steps, low, high))
+    return posteriors.withColumn("rate", _rate(steps, low))
 
 
 def copies(rate: Column, *key: str) -> Column:
