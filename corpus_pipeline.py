@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from voltcast.llm import exact_duplicates, mixing, near_duplicates, packing, quality
 from voltcast.llm.common import if_small, read, scratch_folder, stored
 
-#: Documents below this quality go. It lies under one half, as losing a good text costs more than keeping a poor one.
-LEAST_QUALITY = 0.35
+#: Documents below this quality go: the classifier calls them poor.
+LEAST_QUALITY = 0.5
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

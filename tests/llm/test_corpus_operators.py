@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from voltcast.llm import (exact_duplicates, language_models, mixing, near_duplicates, packing, personal_data, quality,
                           sharding, top_matches, web_text)
 from voltcast.llm.common import connected_components, scratch_folder
@@ -189,6 +190,13 @@ def test_a_head_without_an_end_tag_hides_nothing(start):
     assert page.text(np.ones(len(page.described()))) == "First Second"
 
 
+def test_the_corpus_keeps_what_the_classifier_calls_good(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(corpus_pipeline.quality, "scored", lambda texts, labels: texts.withColumn("quality", F.col("doc_id") / 100))
+    rows = spark.createDataFrame([(i, "text") for i in (20, 40, 49, 50, 90)], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.good_documents(spark, rows, str(tmp_path)).collect()} == {50, 90}
+
+
 def test_text_directly_in_the_body_is_kept(spark):
     pages = [(1, "u", "<body>First <b>line</b>\n<i>goes</i> on<br>Second line<div class=menu>Home</div>Third</body>"), (2, "u", "Only <b>text</b>")]
     found = web_text.main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
