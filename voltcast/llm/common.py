@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from voltcast.session import checkpoint_root, table_path
 
 #: A side of a join is broadcast only when it has no more rows than this.
 BROADCAST_ROWS = 200_000
+#: Numbers that the vectors of a block hold at most when it is sent to all tasks.
+BLOCK_NUMBERS = 1 << 20
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,6 +40,44 @@ def if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+def one_row_each(df: DataFrame, key: str, *values: str) -> DataFrame:
+    """``key`` and ``values``: of rows with the same key, the one with the smallest values; none for a null key."""
+    least = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(F.struct(*values)).alias("least"))
+    return least.select(key, "least.*")
+
+
+def vectors_of(column: pa.Array, width: int) -> np.ndarray:
+    """An array column of whole numbers as rows of a table; shorter ones end in zeros."""
+    flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    sizes = np.diff(column.offsets.to_numpy())
+    if (sizes == width).all():
+        return flat.reshape(len(sizes), width)
+    out = np.zeros((len(sizes), width))
+    out[np.arange(width) < sizes[:, None]] = flat
+    return out
+
+
+def against_all(asked: DataFrame, rows: DataFrame, folder: str, schema: str,
+                compare: Callable[[pa.Table, int, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+    """What ``compare`` finds for every block of ``asked`` in every partition of ``rows``.
+
+    Both tables are stored ones, and ``asked`` has vec_id and vector. It is cut into blocks of bounded size, each of
+    which is sent to all tasks, so ``rows`` are read where they lie and only results are shuffled later. ``compare``
+    gets a block, the length of the longest vector and the batches of a partition.
+    """
+    spark = rows.sparkSession
+    longest, total = asked.agg(F.coalesce(F.max(F.size("vector")), F.lit(0)), F.count("*")).first()
+    width = max(longest, rows.agg(F.coalesce(F.max(F.size("vector")), F.lit(0))).first()[0])
+    blocks = max(1, -(-2 * total * longest // BLOCK_NUMBERS))
+    for block in range(blocks):
+        own = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow().combine_chunks()
+        sent = spark.sparkContext.broadcast(own)
+        found = rows.mapInArrow(lambda batches: compare(sent.value, width, batches), schema)
+        found.write.parquet(f"{folder}/{block}")
+        sent.destroy()
+    return spark.read.schema(schema).parquet(*[f"{folder}/{block}" for block in range(blocks)])
+
+
 def sorted_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
     """Whole groups of a partition that is sorted by ``keys``; a group may span several batches."""
     held: list[pd.DataFrame] = []

@@ -1,23 +1,26 @@
 """Exact top matches by inner product: branch and bound over columns.
 
-Queries and candidates are dealt into blocks, and every block of queries meets every block of
-candidates in one task of bounded size. There the candidates lie dimension by dimension. Products are
-added up for one block of dimensions after the other; what the others can still add is bounded by
-the remaining lengths of the two vectors. A candidate that can no longer reach the best matches
-found is dropped, and the survivors are compacted before the next block.
+Queries are sent to the tasks in blocks of bounded size, and candidates are read where they lie. There
+they are laid out dimension by dimension. Products are added up for one block of dimensions after the
+other; what the others can still add is bounded by the remaining lengths of the two vectors. A candidate
+that can no longer reach the best matches that the task has found so far is dropped, and the survivors are
+compacted before the next block. Only the best matches of each task are shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voltcast.llm.common import read, scratch_folder, stored
+from voltcast.llm.common import against_all, one_row_each, read, scratch_folder, stored, vectors_of
 
-#: Candidates and queries that meet in one task, and dimensions that are added up at a time.
-CANDIDATES, QUERIES, DIMENSIONS = 8192, 1024, 16
+#: Candidates looked at together, and dimensions that are added up at a time.
+CANDIDATES, DIMENSIONS = 4096, 16
+_FOUND = "query_id long, vec_id long, score long"
 
 
 def whole_numbers(vector: Column, scale: int = 256) -> Column:
@@ -31,71 +34,82 @@ def usable(vector: Column) -> Column:
     return vector.isNotNull() & ~F.coalesce(odd, F.lit(True))
 
 
-def _table(vectors: pd.Series, width: int) -> np.ndarray:
-    """Vectors as rows; shorter ones end in zeros."""
-    out = np.zeros((len(vectors), width), dtype=np.float64)
-    for row, vector in zip(out, vectors):
-        row[:len(vector)] = vector
-    return out
-
-
-def best_in_block(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.DataFrame:
-    """query_id, vec_id, score: the ``k`` best candidates of every query, ties to the smaller vec_id."""
-    width = max([0, *map(len, queries["vector"]), *map(len, candidates["vector"])])
-    asked, given = _table(queries["vector"], width), _table(candidates["vector"], width)
-    ids = candidates["vec_id"].to_numpy()
-    if width and np.abs(asked).max() * np.abs(given).max() * width >= 2**53:
-        return _best_of_large(queries, candidates, k)
-    heavy = np.argsort(-(given**2).sum(axis=0), kind="stable")
-    asked, columns = asked[:, heavy], np.ascontiguousarray(given[:, heavy].T)
-    edges = list(range(0, width, DIMENSIONS)) + [width]
-    left = [np.sqrt((columns[e:]**2).sum(axis=0)) for e in edges]
-    first = asked[:, :DIMENSIONS] @ columns[:DIMENSIONS]
-    out = []
-    for query_id, query, score in zip(queries["vec_id"], asked, first):
-        alive = np.flatnonzero(ids != query_id)
-        score = score[alive]
-        for begin, end, rest in zip(edges[1:], edges[2:], left[1:]):
-            if len(alive) > k:
-                top = np.argpartition(-score, k - 1)[:k]
-                reached = (score[top] + query[begin:] @ columns[begin:, alive[top]]).min()
+class BestMatches:
+    """The ``k`` best candidates of every query among those seen so far, ties to the smaller vec_id."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int) -> None:
+        self.ids, self.vectors, self.k = ids, vectors, k
+        self.found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))] * len(ids)
+
+    def _keep(self, query: int, ids: np.ndarray, scores: np.ndarray) -> None:
+        ids, scores = np.concatenate([self.found[query][0], ids]), np.concatenate([self.found[query][1], scores.astype(np.int64)])
+        order = np.lexsort((ids, -scores))[:self.k]
+        self.found[query] = ids[order], scores[order]
+
+    def add(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        """Take candidates in, whose vectors are as wide as those of the queries."""
+        width = vectors.shape[1]
+        if not len(ids) or not len(self.ids):
+            return
+        if width and np.abs(self.vectors).max() * np.abs(vectors).max() * width >= 2**53:
+            self._add_large(ids, vectors)
+            return
+        heavy = np.argsort(-(vectors**2).sum(axis=0), kind="stable")
+        asked, columns = self.vectors[:, heavy], np.ascontiguousarray(vectors[:, heavy].T)
+        edges = [*range(0, width, DIMENSIONS), width]
+        left = [np.sqrt((columns[e:]**2).sum(axis=0)) for e in edges]
+        first = asked[:, :DIMENSIONS] @ columns[:DIMENSIONS]
+        for i, (query_id, query, score) in enumerate(zip(self.ids, asked, first)):
+            alive = np.flatnonzero(ids != query_id)
+            score = score[alive]
+            known = self.found[i][1][-1] if len(self.found[i][1]) == self.k else -np.inf
+            for begin, end, rest in zip(edges[1:], edges[2:], left[1:]):
+                reached = known
+                if len(alive) > self.k:
+                    top = np.argpartition(-score, self.k - 1)[:self.k]
+                    reached = max(known, (score[top] + query[begin:] @ columns[begin:, alive[top]]).min())
                 stay = score + np.linalg.norm(query[begin:]) * rest[alive] * (1 + 1e-9) + 1e-6 >= reached
                 alive, score = alive[stay], score[stay]
-            score = score + query[begin:end] @ columns[begin:end, alive]
-        order = np.lexsort((ids[alive], -score))[:k]
-        out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[alive[order]], "score": score[order].astype(np.int64)}))
-    return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
+                score = score + query[begin:end] @ columns[begin:end, alive]
+            self._keep(i, ids[alive], score)
 
+    def _add_large(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        """The same with Python's whole numbers, for components too large for exact floating-point sums."""
+        exact = [[int(x) for x in vector] for vector in vectors]
+        for i, (query_id, query) in enumerate(zip(self.ids, self.vectors)):
+            query, others = [int(x) for x in query], np.flatnonzero(ids != query_id)
+            scores = [min(max(sum(a * b for a, b in zip(query, exact[j])), 1 - 2**63), 2**63 - 1) for j in others]
+            self._keep(i, ids[others], np.array(scores, dtype=np.int64))
 
-def _best_of_large(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The same with Python's whole numbers, for components too large for exact floating-point sums."""
-    rows = []
-    for query_id, query in zip(queries["vec_id"], queries["vector"]):
-        found = [(-sum(int(a) * int(b) for a, b in zip(query, vector)), vec_id)
-                 for vec_id, vector in zip(candidates["vec_id"], candidates["vector"]) if vec_id != query_id]
-        rows += [(query_id, vec_id, min(max(-score, -2**63), 2**63 - 1)) for score, vec_id in sorted(found)[:k]]
-    return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"]).astype("int64")
+    def rows(self) -> pa.RecordBatch:
+        found = [np.concatenate([[0], *x]).astype(np.int64)[1:] for x in zip(*self.found)] or [np.zeros(0, dtype=np.int64)] * 2
+        ids = np.repeat(self.ids, [len(x) for x, _ in self.found])
+        return pa.RecordBatch.from_arrays([pa.array(ids), *map(pa.array, found)], names=["query_id", "vec_id", "score"])
 
 
 def top_matches(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
     """query_id, rank (from 1), vec_id, score: for every query its ``k`` candidates of highest inner product.
 
-    Both tables have vec_id and vector, an array of whole numbers. Candidates with the query's own
+    Both tables have vec_id and vector, an array of whole numbers below 2^53. Candidates with the query's own
     vec_id are left out, ties go to the smaller vec_id, and a query with fewer candidates gets all.
     Vectors of different length are compared as if the shorter one ended in zeros. Scores beyond
-    64 bits are cut off there. Equal vectors under different ids all take part.
+    64 bits are cut off there. Equal vectors under different ids all take part. Of rows with one vec_id the
+    one with the smallest vector counts; those where it is null, or the vector is, take no part.
     """
     folder = scratch_folder(queries.sparkSession, "top-matches")
-    queries, candidates = stored(queries, f"{folder}/queries"), stored(candidates, f"{folder}/candidates")
-    across, down = -(-queries.count() // QUERIES) or 1, -(-candidates.count() // CANDIDATES) or 1
-
-    def dealt(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        return (df.withColumn(own, F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)).cast("int"))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))))
-
-    asked, given = dealt(queries, "q", across, "c", down), dealt(candidates, "c", down, "q", across)
-    found = asked.groupBy("q", "c").cogroup(given.groupBy("q", "c")).applyInPandas(
-        lambda a, b: best_in_block(a, b, k), "query_id long, vec_id long, score long")
+    queries, candidates = (stored(one_row_each(df.select(F.col("vec_id").cast("long"), "vector").where("vector IS NOT NULL"), "vec_id", "vector"),
+                                  f"{folder}/{name}") for df, name in ((queries, "queries"), (candidates, "candidates")))
+
+    def matched(block: pa.Table, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, vectors = (block[name].combine_chunks() for name in ("vec_id", "vector"))
+        best = BestMatches(ids.to_numpy(), vectors_of(vectors, width), k)
+        for batch in batches:
+            for first in range(0, len(batch), CANDIDATES):
+                part = batch.slice(first, CANDIDATES)
+                best.add(part["vec_id"].to_numpy(), vectors_of(part["vector"], width))
+        yield best.rows()
+
+    found = against_all(queries, candidates, f"{folder}/found", _FOUND, matched)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
