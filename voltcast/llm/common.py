@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,19 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold for what runs inside."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def stored(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` and read it back: later steps start from the files, also after a lost executor."""
     df.write.parquet(path)
@@ -40,6 +54,12 @@ def if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+def stored_from_texts(df: DataFrame, path: str) -> DataFrame:
+    """Like ``stored``, for what Python works out from whole texts: few rows at a time, as some are very long."""
+    with settings(df.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}):
+        return stored(df, path)
+
+
 def one_row_each(df: DataFrame, key: str, *values: str) -> DataFrame:
     """``key`` and ``values``: of rows with the same key, the one with the smallest values; none for a null key."""
     least = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(F.struct(*values)).alias("least"))

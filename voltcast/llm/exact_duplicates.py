@@ -9,13 +9,12 @@ Entries never expire, so a copy is found however long after the first it arrives
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltcast.llm.common import if_small, read, scratch_folder, stored
+from voltcast.llm.common import if_small, read, scratch_folder, settings, stored
 
 #: White space that does not count when texts are compared.
 SPACES = "[\\x20\\x09-\\x0D]+"
@@ -26,23 +25,12 @@ _STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "128",
     # The stream ends when all files are read; until then idle stores would only fill memory and disk.
     "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
 
-@contextmanager
-def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def normalised(text: Column) -> Column:
     """The text without white space; a null text is empty."""
     return F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), SPACES, "")
@@ -76,7 +64,7 @@ def first_seen(content: DataFrame, source: str, folder: str, files_per_batch: in
     def keep(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{folder}/changes/batch={batch}")
 
-    with _settings(spark, _STATE):
+    with settings(spark, _STATE):
         query = (state.writeStream.outputMode("update").foreachBatch(keep).trigger(availableNow=True)
                  .option("checkpointLocation", f"{folder}/state").start())
         query.awaitTermination()

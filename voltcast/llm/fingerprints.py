@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltcast.llm.common import block_pairs, connected_components, if_small, read, scratch_folder, stored
+from voltcast.llm.common import block_pairs, connected_components, if_small, read, scratch_folder, stored, stored_from_texts
 from voltcast.llm.near_duplicates import spanning_links
 
 #: Bits that linked fingerprints may differ in at most; the three segments are made for this number.
@@ -221,7 +221,7 @@ def similar_documents(docs: DataFrame, width: int = 3) -> DataFrame:
     like any other, and so are repeated rows. An empty table gives an empty result.
     """
     folder = scratch_folder(docs.sparkSession, "fingerprints")
-    own = stored(fingerprints(docs, width), f"{folder}/documents")
+    own = stored_from_texts(fingerprints(docs, width), f"{folder}/documents")
     nodes = stored(own.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), f"{folder}/nodes")
     roots = stored(connected_components(close_pairs(nodes, folder), f"{folder}/components"), f"{folder}/roots")
     grouped = (nodes.join(if_small(roots), F.col("fingerprint") == F.col("node"), "left")

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltcast.llm.common import (block_pairs, connected_components, if_small, read, scratch_folder,
-                                 sorted_groups, stored)
+                                 sorted_groups, stored, stored_from_texts)
 from voltcast.llm.shingles import WordHasher, mix, shingle_sets
 
 #: Coordinates of a signature.
@@ -232,6 +232,20 @@ def confirmed_links(docs: DataFrame, nodes: DataFrame, clusters: DataFrame, widt
             .sortWithinPartitions("root", "part", "words").mapInPandas(compared, "a long, b long"))
 
 
+def groups_of_rows(docs: DataFrame, width: int, similarity: float, coordinates: int, folder: str) -> DataFrame:
+    """doc_id, text_hash, n_shingles, words and component (equal for linked documents) of every row."""
+    signed = stored_from_texts(signatures(docs, width, coordinates), f"{folder}/signatures")
+    first = F.min(F.struct("doc_id", "text_hash", "signature"))
+    nodes = stored(signed.where("words <> 0").groupBy("words").agg(first.alias("first")).select("words", "first.*"),
+                   f"{folder}/nodes")
+    threshold = collision_threshold(similarity, coordinates)
+    clusters = connected_components(candidate_links(nodes, threshold, coordinates, folder), f"{folder}/clusters")
+    links = confirmed_links(docs, nodes, clusters, width, similarity)
+    roots = connected_components(links, f"{folder}/components")
+    return (signed.drop("signature").join(if_small(roots), F.col("words") == F.col("node"), "left")
+            .withColumn("component", F.coalesce("root", "words")).drop("node", "root"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8, coordinates: int = COORDINATES) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
@@ -241,23 +255,35 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8, co
     A null text counts as empty; a text without words has no shingles and no links. Repeated rows
     are equal texts and are linked. An empty table gives an empty result.
     """
-    folder = scratch_folder(docs.sparkSession, "near-duplicates")
-    signed = stored(signatures(docs, width, coordinates), f"{folder}/signatures")
-    first = F.min(F.struct("doc_id", "text_hash", "signature"))
-    nodes = stored(signed.where("words <> 0").groupBy("words").agg(first.alias("first")).select("words", "first.*"),
-                   f"{folder}/nodes")
-    threshold = collision_threshold(similarity, coordinates)
-    clusters = connected_components(candidate_links(nodes, threshold, coordinates, folder), f"{folder}/clusters")
-    links = confirmed_links(docs, nodes, clusters, width, similarity)
-    roots = connected_components(links, f"{folder}/components")
-    grouped = (signed.select("doc_id", "n_shingles", "words").join(if_small(roots), F.col("words") == F.col("node"), "left")
-               .withColumn("component", F.coalesce("root", "words")))
+    grouped = groups_of_rows(docs, width, similarity, coordinates, scratch_folder(docs.sparkSession, "near-duplicates"))
     least = grouped.where("words <> 0").groupBy("component").agg(F.min("doc_id").alias("least"))
     return (grouped.join(least, "component", "left")
             .select("doc_id", "n_shingles", F.when(F.col("words") == 0, F.col("doc_id")).otherwise(F.col("least")).alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
+def without_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
+    """The rows of ``docs``, with all columns, that stay when one of each group of linked documents is kept.
+
+    The smallest doc_id stays; a null one comes last. Rows are told apart by doc_id and text together, so an
+    unrelated document with the same doc_id stays. Of rows with equal doc_id and text, the smallest row stays.
+    Texts without words all stay, and an empty table gives an empty result.
+    """
+    folder = scratch_folder(docs.sparkSession, "near-duplicates")
+    rows = groups_of_rows(docs, width, similarity, COORDINATES, folder).where("words <> 0").groupBy("component", "doc_id", "text_hash").count()
+    rows = stored(rows, f"{folder}/rows")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    best = rows.groupBy("component").agg(F.min(order).alias("best"), F.count("*").alias("n"))
+    stays = order.eqNullSafe(F.col("best"))
+    changed = (rows.join(best, "component").where(~stays | (F.col("count") > 1))
+               .select(F.col("doc_id").alias("own_id"), "text_hash", stays.alias("stays")))
+    changed = if_small(stored(changed, f"{folder}/changed"))
+    own = docs.select(F.struct("*").alias("doc"))
+    same = F.col("doc.doc_id").cast("long").eqNullSafe(F.col("own_id")) & (F.xxhash64(F.col("doc.text").cast("string")) == F.col("text_hash"))
+    repeated = own.join(changed.where("stays"), same).groupBy("own_id", "text_hash").agg(F.min("doc").alias("doc"))
+    return own.join(changed, same, "left_anti").unionByName(repeated.select("doc")).select("doc.*")
+
+
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents whose 3-word shingle sets are at least 85 % alike."""
     return near_duplicates(read(spark, data_dir, "documents"), width=3, similarity=0.85)

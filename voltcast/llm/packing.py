@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voltcast.llm.common import read, scratch_folder, stored
+from voltcast.llm.common import read, scratch_folder, stored_from_texts
 
 #: Tokens in a sequence, and the token that ends a document.
 CAPACITY, END = 2048, 0
@@ -192,7 +192,7 @@ def packed_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPAC
     ``ids_crc32`` is the unsigned CRC-32 of the piece's ids, by which a loader can check them.
     """
     pieces = token_pieces(docs, tokenizer_file, capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packed(stored(pieces, f"{scratch_folder(docs.sparkSession, 'packing')}/pieces"), capacity)
+    return packed(stored_from_texts(pieces, f"{scratch_folder(docs.sparkSession, 'packing')}/pieces"), capacity)
 
 
 def run_packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
