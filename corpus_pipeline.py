@@ -32,19 +32,17 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group whose 5-word shingles are at least 80 % alike."""
-    dropped = near_duplicates.near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    dropped = stored(dropped, f"{scratch_folder(spark, 'corpus')}/dropped")
-    return docs.join(if_small(dropped), "doc_id", "left_anti").select(docs.columns)
+    return near_duplicates.without_near_duplicates(docs)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat documents of languages that are short of their target weight; every document stays."""
     rates = mixing.by_language(docs, low=1.0).where("copies > 1").select("doc_id", "text_hash", "copies").distinct()
     rates = if_small(stored(rates, f"{scratch_folder(spark, 'corpus')}/rates"))
-    own = docs.withColumns({"rate_id": F.col("doc_id"), "rate_hash": F.xxhash64("text")})
-    same = F.col("rate_id").eqNullSafe(rates["doc_id"]) & (F.col("rate_hash") == rates["text_hash"])
-    times = F.sequence(F.lit(1), F.coalesce(rates["copies"], F.lit(1)))
-    return own.join(rates, same, "left").select(*[own[c] for c in docs.columns], F.explode(times).alias("copy_number")).drop("copy_number")
+    own = docs.select(F.struct("*").alias("doc"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("doc.text") == F.col("text_hash"))
+    times = F.sequence(F.lit(1), F.coalesce("copies", F.lit(1)))
+    return own.join(rates, same, "left").select("doc", F.explode(times)).select("doc.*")
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
