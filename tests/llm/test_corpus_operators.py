@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from voltcast.llm import (exact_duplicates, language_models, mixing, near_duplicates, packing, personal_data, quality,
                           sharding, top_matches, web_text)
-from voltcast.llm.common import connected_components, scratch_folder
+from voltcast.llm.common import connected_components, hashed_sample, scratch_folder
 
 TEXT = "doc_id long, text string, size string, label string"
 
@@ -93,6 +93,72 @@ def test_exact_duplicates_match_a_dictionary(docs, digest):
     assert kept.columns == docs.columns and kept.count() == len(groups)
 
 
+def test_a_second_delivery_is_checked_against_the_first(spark, empty):
+    folder = scratch_folder(spark, "deliveries")
+    deliveries = [[(1, "a b"), (2, "c")], [], [(3, "ab"), (4, "d"), (5, "d")], [(6, "c  "), (7, "e")]]
+    found = []
+    for rows in deliveries:
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        found.append({(r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_duplicates.duplicate_groups(docs, folder=folder).collect()})
+    assert found == [{(1, 1, 1, True), (2, 2, 1, True)}, set(), {(3, 1, 2, False), (4, 4, 2, True), (5, 4, 2, False)},
+                     {(6, 6, 2, True), (7, 7, 1, True)}]
+
+
+def test_a_stored_map_moves_few_records(spark):
+    many = spark.range(4000).select(F.col("id").alias("doc_id"), F.expr("repeat('ab', cast(id % 50 as int))").alias("text"))
+    folder = scratch_folder(spark, "map")
+    before = {r.doc_id: r.shard for r in sharding.sharded(many, 4, folder, 1024).collect()}
+    after = sharding.sharded(many, 5, folder).toPandas()
+    sizes = after.groupby("shard")["size"].sum()
+    assert len(sizes) == 5 and sizes.max() - sizes.min() < 0.02 * sizes.mean()
+    assert sum(before[i] != shard for i, shard in zip(after["doc_id"], after["shard"])) < 0.35 * 4000
+    assert sharding.load_map(spark, folder).count() == 1024
+
+
+def test_a_sample_has_different_rows(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("text"))
+    found = [r.text for r in hashed_sample(rows, 1000).collect()]
+    assert 900 < len(found) <= 1000 and len(set(found)) == len(found)
+    assert hashed_sample(rows, 50_000).count() == 13_334
+
+
+def clashing(rows: list[tuple], spark):
+    """Documents with columns named like those that the stages work with."""
+    names = ["source", "lang", "copy_number", "rate_id", "copies", "doc", "row", "quality", "count"]
+    return spark.createDataFrame([(i, t, *[f"{n}{k}" for n in names]) for k, (i, t) in enumerate(rows)],
+                                 "doc_id long, text string, " + ", ".join(f"{n} string" for n in names))
+
+
+STAGE_ROWS = [(1, words(1, 60)), (1, words(2, 60)), (2, words(1, 60) + " more"), (2, words(3, 50)), (3, words(3, 50)), (3, words(3, 50)), (None, words(2, 60)),
+              (None, None), (4, ""), (5, words(4, 40)), (6, "x" * 50_000)]
+
+
+@pytest.mark.parametrize("number", range(4))
+def test_stages_keep_columns_and_unrelated_rows(spark, number, tmp_path):
+    """Rows share ids with others, are repeated, or have nulls; one text is very long."""
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs, stage = clashing(STAGE_ROWS, spark), corpus_pipeline.STAGES[number][1]
+    found = stage(spark, docs, str(tmp_path))
+    assert found.columns == docs.columns
+    rows = {tuple(r) for r in found.collect()}
+    assert rows <= {tuple(r) for r in docs.collect()}
+    texts = sorted((r[1] or "" for r in rows), key=str)
+    if number == 1:
+        assert texts == sorted({t or "" for _, t in STAGE_ROWS})
+    elif number == 2:
+        assert texts == sorted(["", "", words(1, 60), words(2, 60), words(3, 50), words(4, 40), "x" * 50_000])
+        assert {r[0] for r in rows if r[1] == words(3, 50)} == {2}
+    else:
+        assert len(rows) == len(STAGE_ROWS)
+    assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+
+
+def test_the_last_stage_packs_every_row(spark):
+    docs = clashing(STAGE_ROWS, spark)
+    assert corpus_pipeline.packed_documents(spark, docs, "").where("piece = 0").count() == len(STAGE_ROWS)
+    assert corpus_pipeline.packed_documents(spark, docs.limit(0), "").count() == 0
+
+
 def test_shards_are_near_equal_and_maps_keep_versions(spark, docs):
     many = spark.range(3000).select(F.col("id").alias("doc_id"), F.expr("repeat('ab', cast(id % 50 as int))").alias("text"))
     folder = scratch_folder(spark, "map")

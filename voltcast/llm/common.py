@@ -60,6 +60,19 @@ def stored_from_texts(df: DataFrame, path: str) -> DataFrame:
         return stored(df, path)
 
 
+def hashed_sample(df: DataFrame, rows: int) -> DataFrame:
+    """At most ``rows`` different rows of ``df``, chosen by their hash: all of them if there are no more.
+
+    Hashes are spread evenly, so a limit on the hash leaves about as many rows as are wanted, and no task has to
+    gather rows of all others.
+    """
+    hashed = df.select(F.struct("*").alias("row"), F.xxhash64("*").alias("order"))
+    different = hashed.agg(F.approx_count_distinct("order", 0.02)).first()[0]
+    if different > rows:
+        hashed = hashed.where(F.col("order") < int(2**64 * rows / different) - 2**63)
+    return hashed.groupBy("order").agg(F.min("row").alias("row")).orderBy("order").limit(rows).select("row.*")
+
+
 def one_row_each(df: DataFrame, key: str, *values: str) -> DataFrame:
     """``key`` and ``values``: of rows with the same key, the one with the smallest values; none for a null key."""
     least = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(F.struct(*values)).alias("least"))

@@ -4,7 +4,8 @@ Documents are first laid down in a content table, where every row has a number.
 digests and row numbers from it. Its state, held by RocksDB on the executors, has one entry per
 digest: the document that stays, the row number where its bytes lie, and how many rows have come.
 Where a digest came more than once, the full texts are compared before the rows count as equal.
-Entries never expire, so a copy is found however long after the first it arrives.
+Entries never expire, so a copy is found however long after the first it arrives: a later delivery goes on
+from the state and the content table that earlier ones have left in the same folder.
 """
 
 from __future__ import annotations
@@ -15,11 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltcast.llm.common import if_small, read, scratch_folder, settings, stored
+from voltcast.session import path_exists
 
 #: White space that does not count when texts are compared.
 SPACES = "[\\x20\\x09-\\x0D]+"
-#: The least of these is the row that stays: longest original text, then smallest doc_id.
-PRECEDENCE = "struct(-n_points AS shorter, doc.doc_id IS NULL AS unnamed, doc.doc_id AS doc_id, row)"
+#: The least of these is the row that stays: longest original text, then smallest doc_id, then first delivered.
+PRECEDENCE = "struct(-n_points AS shorter, doc.doc_id IS NULL AS unnamed, doc.doc_id AS doc_id, delivery, row)"
 _STATE = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -41,12 +43,21 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def content_table(docs: DataFrame, folder: str, digest: Callable[[Column], Column] = sha256) -> DataFrame:
-    """Lay down the documents as row (number), n_points, digest and doc (all columns of ``docs``)."""
+def content_table(docs: DataFrame, folder: str, digest: Callable[[Column], Column] = sha256) -> tuple[DataFrame, int]:
+    """Lay down a delivery beside those that ``folder`` has; also returns its number.
+
+    The table has the rows of all deliveries: delivery and row (numbers), n_points, digest, and doc, which holds
+    all columns of ``docs``.
+    """
+    spark, path, delivery = docs.sparkSession, f"{folder}/content", 0
+    while path_exists(spark, f"{path}/delivery={delivery}"):
+        delivery += 1
     rows = docs.select(F.struct("*").alias("doc"))
-    return stored(rows.select(F.monotonically_increasing_id().alias("row"),
-                              F.coalesce(F.char_length("doc.text"), F.lit(0)).cast("long").alias("n_points"),
-                              digest(normalised(F.col("doc.text"))).alias("digest"), "doc"), f"{folder}/content")
+    rows = rows.select(F.monotonically_increasing_id().alias("row"),
+                       F.coalesce(F.char_length("doc.text"), F.lit(0)).cast("long").alias("n_points"),
+                       digest(normalised(F.col("doc.text"))).alias("digest"), "doc")
+    rows.write.parquet(f"{path}/delivery={delivery}")
+    return spark.read.schema(rows.withColumn("delivery", F.lit(delivery)).schema).parquet(path), delivery
 
 
 def first_seen(content: DataFrame, source: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -73,47 +84,53 @@ def first_seen(content: DataFrame, source: str, folder: str, files_per_batch: in
 
 
 def judged_rows(content: DataFrame, source: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """row, doc_id, digest, keep_id, group_size, kept for every row of a content table."""
+    """delivery, row, doc_id, digest, keep_id, group_size, kept for every row of a content table."""
+    scratch = scratch_folder(content.sparkSession, "exact-duplicates")
     if content.isEmpty():
-        groups = content.select("digest", F.struct(F.col("doc.doc_id").alias("doc_id"), "row").alias("stays"),
+        groups = content.select("digest", F.struct(F.col("doc.doc_id").alias("doc_id"), "delivery", "row").alias("stays"),
                                 F.lit(1).cast("long").alias("group_size"))
     else:
-        groups = stored(first_seen(content, source, folder, files_per_batch), f"{folder}/groups")
+        groups = stored(first_seen(content, source, folder, files_per_batch), f"{scratch}/groups")
     repeated = groups.where("group_size > 1").select("digest")
     text = normalised(F.col("doc.text"))
     mixed = stored(content.join(if_small(repeated), "digest", "left_semi").select("digest", text.alias("text")).groupBy("digest")
-                   .agg((F.min("text") != F.max("text")).alias("mixed")).where("mixed").select("digest"), f"{folder}/mixed")
-    rows = content.select("row", F.col("doc.doc_id").alias("doc_id"), "digest")
+                   .agg((F.min("text") != F.max("text")).alias("mixed")).where("mixed").select("digest"), f"{scratch}/mixed")
+    rows = content.select("delivery", "row", F.col("doc.doc_id").alias("doc_id"), "digest")
     if mixed.isEmpty():
         found = rows.join(groups, "digest")
     else:
         apart = content.join(mixed, "digest", "left_semi").withColumn("text", text)
         own = apart.groupBy("digest", "text").agg(F.min(F.expr(PRECEDENCE)).alias("stays"), F.count("*").alias("group_size"))
         found = (rows.join(mixed, "digest", "left_anti").join(groups, "digest")
-                 .unionByName(apart.select("row", F.col("doc.doc_id").alias("doc_id"), "digest", "text")
+                 .unionByName(apart.select("delivery", "row", F.col("doc.doc_id").alias("doc_id"), "digest", "text")
                               .join(own, ["digest", "text"]).drop("text")))
-    return found.select("row", "doc_id", "digest", F.col("stays.doc_id").alias("keep_id"), "group_size",
-                        (F.col("row") == F.col("stays.row")).alias("kept"))
+    first = (F.col("row") == F.col("stays.row")) & (F.col("delivery") == F.col("stays.delivery"))
+    return found.select("delivery", "row", "doc_id", "digest", F.col("stays.doc_id").alias("keep_id"), "group_size", first.alias("kept"))
 
 
 def duplicate_groups(docs: DataFrame, digest: Callable[[Column], Column] = sha256,
-                     files_per_batch: int | None = None) -> DataFrame:
-    """One row per row of ``docs``: row (a number), doc_id, digest, keep_id, group_size, kept.
+                     files_per_batch: int | None = None, folder: str | None = None) -> DataFrame:
+    """One row per row of ``docs``: delivery, row (a number), doc_id, digest, keep_id, group_size, kept.
 
     Texts are equal when they are identical without white space. Null texts count as empty and
     equal each other. Of repeated rows exactly one is kept. A null doc_id comes after all others.
     Should two different texts share a digest, they form groups of their own. Other columns are
     ignored, and an empty table gives an empty result.
+
+    With a ``folder`` that earlier calls have used, ``docs`` are a further delivery: its rows are judged together
+    with all delivered before, and group_size counts those too. Where the row that stays is an earlier one, no row
+    of this delivery is kept; a longer text can also take the place of an earlier one.
     """
-    folder = scratch_folder(docs.sparkSession, "exact-duplicates")
-    content = content_table(docs.select("doc_id", "text"), folder, digest)
-    return judged_rows(content, f"{folder}/content", folder, files_per_batch)
+    folder = folder or scratch_folder(docs.sparkSession, "exact-duplicates")
+    content, delivery = content_table(docs.select("doc_id", "text"), folder, digest)
+    found = judged_rows(content, f"{folder}/content", folder, files_per_batch)
+    return found.where(F.col("delivery") == delivery)
 
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all columns, that stay when of equal texts only one is kept."""
     folder = scratch_folder(docs.sparkSession, "exact-duplicates")
-    content = content_table(docs, folder)
+    content, _ = content_table(docs, folder)
     dropped = stored(judged_rows(content, f"{folder}/content", folder).where("NOT kept").select("row"), f"{folder}/dropped")
     return content.join(if_small(dropped), "row", "left_anti").select("doc.*")
 

@@ -9,6 +9,8 @@ DataFrame functions and Spark ML.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
@@ -16,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltcast.llm.common import read, scratch_folder, stored
+from voltcast.llm.common import hashed_sample, read, scratch_folder, stored
 
 #: Labelled texts that the classifier is fitted on at most, and word features.
 SAMPLE, FEATURES = 3000, 2048
@@ -35,7 +37,7 @@ def with_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str], sa
     ``labelled`` has text and domain. Without texts of at least two domains every document is
     spread over the domains that the labels know, or else evenly over all.
     """
-    known = (labelled.where(F.col("domain").isin(domains)).orderBy(F.xxhash64("text", "domain")).limit(sample)
+    known = (hashed_sample(labelled.where(F.col("domain").isin(domains)).select("text", "domain"), sample)
              .select(words(F.col("text")).alias("words"),
                      (F.array_position(F.lit(domains), F.col("domain")) - 1).cast("double").alias("label")))
     known = stored(known, f"{scratch_folder(docs.sparkSession, 'mixing')}/labelled")
@@ -72,7 +74,7 @@ def document_rates(posteriors: DataFrame, targets: dict[str, float], low: float
     Rates are at least ``low`` and as high as a rare domain needs. With ``low`` 0 the corpus keeps its size; with a higher
     one the total is the smallest in which no domain has to shrink. Domains without any tokens are
     left out of the match. Distances to the targets count in parts of a domain's present tokens,
-    with which a full step never overshoots.
+    with which a full step never overshoots. A warning names the targets that are missed when the iterations end.
     """
     shares = [w / sum(targets.values()) for w in targets.values()]
 
@@ -86,7 +88,7 @@ def document_rates(posteriors: DataFrame, targets: dict[str, float], low: float
     size = max([x / (w / present) for x, w, on in zip(have, shares, live) if on], default=0.0) if low > 0 else sum(have)
     wanted = [size * w / present if on else 0.0 for w, on in zip(shares, live)]
     steps: list[list[float]] = []
-    before = 0.0
+    gaps, before = [0.0] * len(shares), 0.0
     while any(live) and len(steps) < ITERATIONS:
         gaps = [(w - x) / h if on else 0.0 for w, x, h, on in zip(wanted, totals(_rate(steps, low)), have, live)]
         worst = max(map(abs, gaps))
@@ -94,6 +96,9 @@ def document_rates(posteriors: DataFrame, targets: dict[str, float], low: float
             break
         before = worst
         steps.append(gaps)
+    missed = {name: round(x, 4) for name, x in zip(targets, gaps) if abs(x) >= 10 * GAP}
+    if missed:
+        logging.getLogger(__name__).warning("targets are missed by these parts of a domain's tokens: %s", missed)
     return posteriors.withColumn("rate", _rate(steps, low))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltcast.llm.common import read, scratch_folder, stored
+from voltcast.session import path_exists
 
 #: Virtual slots. The map has one row for each, however many records there are.
 VIRTUAL_SLOTS = 8192
@@ -89,15 +90,21 @@ def sharded(docs: DataFrame, shards: int, map_folder: str | None = None, virtual
     """One row per document: doc_id, size, text_crc32, virtual_slot, shard, place.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Null texts have size 1, null
-    and repeated doc_ids are placed like any others, and an empty table gives an empty result. The
-    first map and its edited version are stored in ``map_folder``.
+    and repeated doc_ids are placed like any others, and an empty table gives an empty result. If
+    ``map_folder`` holds a map from an earlier call, its latest version is edited for the present sizes and
+    number of shards, so that few records move; its number of virtual slots holds. Otherwise the first map is
+    stored there. The edited version is added to it.
     """
     spark, folder = docs.sparkSession, scratch_folder(docs.sparkSession, "sharding")
     map_folder = map_folder or f"{folder}/map"
+    if path_exists(spark, map_folder):
+        version, virtual_slots = (spark.read.parquet(map_folder).groupBy("version").count().orderBy(F.desc("version")).first())
+        slot_map = load_map(spark, map_folder, version)
+    else:
+        version, slot_map = 1, save_map(first_map(spark, shards, virtual_slots), map_folder, 1)
     records = stored(sized_records(docs, virtual_slots), f"{folder}/records")
     loads = stored(slot_loads(records, virtual_slots).coalesce(1), f"{folder}/loads")
-    slot_map = save_map(first_map(spark, shards, virtual_slots), map_folder, 1)
-    slot_map = save_map(rebalanced(slot_map, loads, shards), map_folder, 2)
+    slot_map = save_map(rebalanced(slot_map, loads, shards), map_folder, version + 1)
     return placed_records(records, slot_map, loads)
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltcast.llm.common import read
+from voltcast.llm.common import hashed_sample, read
 
 #: Pages that the trees are fitted on at most.
 SAMPLE = 500
@@ -290,7 +290,7 @@ def fitted(pages: DataFrame, sample: int = SAMPLE) -> Trees | None:
                 yield pd.DataFrame({"nodes": [rows.tobytes() for rows in examples(html, len(html) + i)]})
 
     marked = pages.where(F.lower("html").rlike("<(article|main)[ >]")).select(F.col("html").cast("string"))
-    chosen = marked.orderBy(F.xxhash64("html")).limit(sample).mapInPandas(described, "nodes binary").collect()
+    chosen = hashed_sample(marked, sample).mapInPandas(described, "nodes binary").collect()
     rows = np.frombuffer(b"".join(row["nodes"] for row in chosen), dtype=np.float32).reshape(-1, 17)
     return Trees(rows[:, 1:], rows[:, 0]) if len(rows) and 0 < rows[:, 0].mean() < 1 else None
 
