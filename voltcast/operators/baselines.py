@@ -8,7 +8,7 @@ rows, so the work is a few partial aggregations and one small join per model.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltcast.operators.prepare import PREPARED_SERIES_CTE, read_prepared_series
@@ -169,6 +169,29 @@ def run_align_last_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return align_last_value(read_prepared_series(spark, data_dir))
 
 
+def align_last_diff(prepared: DataFrame, changes: int = 90, fade: int = 90) -> DataFrame:
+    """Day-ago forecast whose first step moves no further from the last value than the series has done lately.
+
+    The limit is the largest change of the last ``changes`` January values. What the first step exceeds it by is taken
+    off, and less and less of it up to step ``fade``.
+    """
+    jan = january_fit_frame(prepared)
+    change = F.abs(F.col("value") - F.lag("value").over(Window.partitionBy("meter_id").orderBy("pos")))
+    limits = (jan.withColumn("change", change).where(F.col("pos") > F.col("n") - changes)
+              .groupBy("meter_id").agg(F.coalesce(F.max("change"), F.lit(0.0)).alias("limit")))
+    day_ago = prepared.select("meter_id", F.timestamp_seconds(F.unix_seconds("ts") + DAY).alias("ts"), F.col("value").alias("raw"))
+    raw = forecast_targets(january_summary(jan)).join(day_ago, ["meter_id", "ts"], "left")
+    jump = F.col("raw") - F.col("last_value")
+    first = (raw.where("h = 1 AND raw IS NOT NULL").join(limits, "meter_id")
+             .select("meter_id", (jump - F.greatest(-F.col("limit"), F.least(F.col("limit"), jump))).alias("excess")))
+    left = F.greatest(F.lit(0.0), 1 - (F.col("h") - 1) / fade)
+    return raw.join(first, "meter_id").select("meter_id", F.col("h").cast("int"), "raw", (F.col("raw") - F.col("excess") * left).alias("aligned"))
+
+
+def run_align_last_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return align_last_diff(read_prepared_series(spark, data_dir))
+
+
 def backtest_without_retrain(prepared: DataFrame) -> DataFrame:
     """Mean January daily profile (by UTC time of day) validated against every February instant."""
     phase = (F.unix_seconds("ts") % DAY).alias("phase")
@@ -295,6 +318,21 @@ sh AS (SELECT meter_id, last_value - raw AS shift FROM raw WHERE h = 1 AND raw I
 SELECT r.meter_id, r.h, r.raw, r.raw + sh.shift AS aligned FROM raw r JOIN sh USING (meter_id)
 """
 
+ALIGN_LAST_DIFF_SQL = _JANUARY + r""",
+raw AS (
+  SELECT t.meter_id, t.h, t.last_value, p.value AS raw
+  FROM targets t LEFT JOIN prepared_series p ON p.meter_id = t.meter_id AND p.ts = t.ts - INTERVAL 1 DAY
+),
+moves AS (SELECT meter_id, pos, n, abs(value - lag(value) OVER (PARTITION BY meter_id ORDER BY pos)) AS change FROM jan),
+lim AS (SELECT meter_id, coalesce(max(change) FILTER (WHERE pos > n - 90), 0) AS lim FROM moves GROUP BY meter_id),
+ex AS (
+  SELECT meter_id, CASE WHEN raw - last_value > lim THEN raw - last_value - lim
+                        WHEN raw - last_value < -lim THEN raw - last_value + lim ELSE 0 END AS excess
+  FROM raw JOIN lim USING (meter_id) WHERE h = 1 AND raw IS NOT NULL
+)
+SELECT meter_id, h, raw, raw - excess * greatest(0, 1 - (h - 1) / 90) AS aligned FROM raw JOIN ex USING (meter_id)
+"""
+
 BACKTEST_WITHOUT_RETRAIN_SQL = "WITH " + PREPARED_SERIES_CTE + r""",
 prof AS (
   SELECT meter_id, epoch(ts)::BIGINT % 86400 AS phase, avg(value) AS predicted

@@ -11,7 +11,10 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -70,6 +73,42 @@ def run_fourier_harmonic_forecast(spark: SparkSession, data_dir: str) -> DataFra
     return fourier_harmonic_forecast(read_prepared_series(spark, data_dir))
 
 
+def nearest_values(smooth: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """For each number the closest of the sorted ``known`` ones; distances equal to 6 decimals count as ties, and the smaller wins."""
+    at = np.searchsorted(known, smooth)
+    below, above = known[np.maximum(at - 1, 0)], known[np.minimum(at, len(known) - 1)]
+    distance = np.round(np.minimum(np.abs(smooth - below), np.abs(above - smooth)), 6)
+    found = np.searchsorted(known, smooth - distance - 1e-6)
+    while (far := np.round(np.abs(known[found] - smooth), 6) > distance).any():
+        found = found + far
+    return known[found]
+
+
+def historic_value_forecast(smooth: DataFrame, prepared: DataFrame, rows: int = 730) -> DataFrame:
+    """Smooth forecasts moved to the closest of the meter's last ``rows`` January values.
+
+    ``smooth`` has meter_id, h, ts and yhat; the result has yhat as smooth_yhat, and the chosen value as yhat. Values
+    are sorted once for a meter and looked up by bisection.
+    """
+    known = (january_fit_frame(prepared).where(F.col("pos") > F.col("n") - rows)
+             .groupBy("meter_id").agg(F.array_sort(F.collect_set("value")).alias("known")))
+    asked = smooth.groupBy("meter_id").agg(F.collect_list(F.struct("h", "ts", "yhat")).alias("rows")).join(known, "meter_id")
+
+    def looked_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"meter_id": batch["meter_id"], "found": [
+                nearest_values(np.asarray(y, dtype=float), np.asarray(k, dtype=float)) for y, k in zip(batch["smooth"], batch["known"])]})
+
+    found = asked.select("meter_id", F.col("rows.yhat").alias("smooth"), "known").mapInPandas(looked_up, "meter_id long, found array<double>")
+    return (asked.join(found, "meter_id").select("meter_id", F.explode(F.arrays_zip("rows", "found")).alias("r"))
+            .select("meter_id", "r.rows.h", "r.rows.ts", F.col("r.rows.yhat").alias("smooth_yhat"), F.col("r.found").alias("yhat")))
+
+
+def run_historic_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepared = read_prepared_series(spark, data_dir)
+    return historic_value_forecast(fourier_harmonic_forecast(prepared), prepared)
+
+
 def january_values(jan: DataFrame) -> DataFrame:
     """One row per meter with its January values in time order (``vals``)."""
     return jan.groupBy("meter_id").agg(
