@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_matches
-from voltcast.operators.prepare import PREPARED_SERIES_SQL, prepare_series, run_prepare_series
+from voltcast.operators.prepare import PREPARED_SERIES_SQL, prepare_series, prepare_status, run_prepare_series
+from voltcast.sources import readings
 from voltcast.sources.readings import CLEAN_READINGS_SQL, clean_readings, run_ingest_readings
 from voltcast.sources.tables import METERS, READINGS
 
@@ -75,3 +76,24 @@ def test_single_instant_and_all_null_meters_give_no_rows(spark):
         "meter_id long, ts timestamp, value double")
     meters = spark.createDataFrame([], METERS)
     assert prepare_series(clean, meters).count() == 0
+
+
+def test_ingest_writes_quarantine_and_counts(spark, tmp_path):
+    later = dt.datetime(2016, 1, 5)
+    lines = [("2016-01-01T00:00:00Z", 1.0, "a", 1, None), ("2016-01-01T00:00:00Z", 1.0, "a", 1, None),
+             ("2016-01-01T00:00:00Z", 7.0, "b", 1, later), ("NaT", 5.0, "a", 2, None), ("2016-02-30T00:00:00Z", 5.0, "a", 3, None)]
+    readings.ingest(_raw(spark, lines), str(tmp_path))
+    assert [r.value for r in spark.read.parquet(f"{tmp_path}/clean").collect()] == [1.0]
+    refused = spark.read.parquet(f"{tmp_path}/quarantine").collect()
+    assert {r.utc_timestamp for r in refused} == {"NaT", "2016-02-30T00:00:00Z"} and all(r.reject_reason for r in refused)
+    counts = spark.read.json(f"{tmp_path}/counts").first()
+    assert (counts.lines, counts.quarantined, counts.exact_copies, counts.superseded, counts.clean_rows) == (5, 2, 1, 1, 1)
+
+
+def test_meters_without_a_series_have_a_reason(spark):
+    t0 = dt.datetime(2016, 1, 1)
+    clean = spark.createDataFrame([(1, t0, 1.0), (2, t0, None), (2, t0 + dt.timedelta(hours=1), None),
+                                   (3, t0, 1.0), (3, t0 + dt.timedelta(hours=1), 2.0)], "meter_id long, ts timestamp, value double")
+    meters = spark.createDataFrame([(m, 1, "c", "main", None, t0, None) for m in (1, 2, 3, 4)], METERS)
+    assert {r.meter_id: r.status for r in prepare_status(clean, meters).collect()} == {
+        1: "single_instant", 2: "no_values", 3: "ok", 4: "no_readings"}

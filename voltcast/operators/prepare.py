@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from voltcast.session import new_folder
 from voltcast.sources.readings import CLEAN_READINGS_CTE, read_clean_readings
 from voltcast.sources.tables import read_table
 
@@ -137,8 +138,12 @@ def read_prepared_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_prepare_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepared series: one row per meter and grid instant."""
-    return read_prepared_series(spark, data_dir)
+    """Write the prepared series, and the status of every meter, and return the series."""
+    folder = new_folder(spark, "series")
+    clean, meters = read_clean_readings(spark, data_dir), read_table(spark, data_dir, "meters")
+    write_prepared_series(prepare_series(clean, meters), f"{folder}/prepared")
+    prepare_status(clean, meters).write.mode("overwrite").parquet(f"{folder}/status")
+    return spark.read.parquet(f"{folder}/prepared")
 
 
 def write_prepared_series(prepared: DataFrame, path: str) -> None:

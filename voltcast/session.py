@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -61,6 +62,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """Path of a folder for one run's tables, below the folder that the driver and all executors share."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, in whatever store the path names."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

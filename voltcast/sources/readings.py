@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltcast.functions.instants import parse_instant
+from voltcast.session import new_folder
 from voltcast.sources.tables import read_table
 
 #: Number of hash buckets used to lay out the clean table by meter.
@@ -93,12 +94,12 @@ def write_clean_table(clean: DataFrame, path: str, buckets: int = CLEAN_TABLE_BU
      .write.mode("overwrite").partitionBy("meter_bucket").parquet(path))
 
 
-def ingest(spark: SparkSession, raw: DataFrame, clean_path: str, quarantine_path: str) -> dict:
-    """Run the full ingest: write the clean table and the quarantine, return the counters."""
+def ingest(raw: DataFrame, folder: str) -> None:
+    """Write the clean table, the quarantined lines with their reasons, and the counts below ``folder``."""
     parsed = parse_readings(raw)
-    quarantine(parsed).write.mode("overwrite").parquet(quarantine_path)
-    write_clean_table(first_delivered(parsed.filter(F.col("reject_reason").isNull())), clean_path)
-    return ingest_counts(raw).first().asDict()
+    quarantine(parsed).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    write_clean_table(first_delivered(parsed.filter(F.col("reject_reason").isNull())), f"{folder}/clean")
+    ingest_counts(raw).write.mode("overwrite").json(f"{folder}/counts")
 
 
 def read_clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +108,10 @@ def read_clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean readings of a data folder: ``meter_id, ts, value``."""
-    return read_clean_readings(spark, data_dir)
+    """Ingest the readings of a data folder and return the clean table written: ``meter_id, ts, value``."""
+    folder = new_folder(spark, "readings")
+    ingest(read_table(spark, data_dir, "readings"), folder)
+    return spark.read.parquet(f"{folder}/clean").select("meter_id", "ts", "value")
 
 
 # DuckDB form of the clean readings over the raw ``readings`` table, used as an
