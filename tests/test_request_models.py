@@ -1,37 +1,12 @@
-"""Tree answers to requests forecast exactly the seasonal payload's target instants."""
+"""The tuned day weighting of a request equals a direct computation."""
 
 from __future__ import annotations
 
 import math
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from voltcast.operators import request_models as RM
-from voltcast.sources import requests as RQ
-from voltcast.sources.tables import read_table
-
-SMALL = {"maxIter": 3, "maxDepth": 3, "seed": 1}
-
-
-def test_tree_payload_has_the_seasonal_targets(spark, odd_dir):
-    req = read_table(spark, odd_dir, "forecast_requests")
-    got = RM.request_tree_forecast(req, params=SMALL)
-    want = RQ.payload(req)
-    j = want.join(got.select("request_id", F.col("fc_unixtime").alias("u"), F.col("fc_values").alias("v"),
-                             F.col("fc_col").alias("c")), "request_id")
-    assert j.count() == want.count() == got.count()
-    assert j.filter((F.col("u") != F.col("fc_unixtime")) | (F.col("c") != F.col("fc_col"))).count() == 0
-    # Every target with a day-ago source gets a finite tree value.
-    both = j.select(F.explode(F.arrays_zip("fc_values", "v")).alias("e"))
-    assert both.filter(F.col("e.fc_values").isNotNull() & (F.col("e.v").isNull() | F.isnan("e.v"))).count() == 0
-
-
-def test_holiday_variant_runs(spark, odd_dir):
-    req = read_table(spark, odd_dir, "forecast_requests")
-    out = RM.request_tree_forecast(req, read_table(spark, odd_dir, "holidays"), params=SMALL)
-    assert out.filter(F.col("model") == "gbt_holiday").count() == out.count() > 0
-
 
 def _tuned_by_hand(times, values, horizon, objective):
     """Direct computation of the tuned day-weighted forecast for one request."""

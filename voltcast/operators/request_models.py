@@ -1,95 +1,13 @@
-"""Boosted-tree answers to forecast requests, pooled over all requests.
-
-Each request carries only a short history, too short to train a model of its own, so
-one Spark ML gradient-boosted tree model is trained on the history rows of all valid
-requests at once. A row's features are the value one and two days earlier, the local
-hour and weekday of the target, and optionally a holiday flag of the request's state;
-values are divided by the request's mean level so requests of any size share the trees.
-Targets use the value of the same time on the last observed day (the day-ago source of
-the seasonal payload), so each of the ``horizon`` steps is predicted directly.
-"""
+"""Forecast requests answered by a weighted mean of earlier days, with the weighting tuned on each history."""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltcast.functions.calendar import local_hour, local_weekday
-from voltcast.sources.requests import (DAY, holiday_calendar_rows, request_elements, request_targets,
-                                       valid_requests)
+from voltcast.sources.requests import DAY, request_elements, request_targets, valid_requests
 from voltcast.sources.tables import read_table
 
-#: Tree-ensemble parameters of the request model.
-REQUEST_GBT_PARAMS = {"maxIter": 25, "maxDepth": 4, "stepSize": 0.1, "seed": 42}
-
-
-def _features(df: DataFrame, with_holiday: bool) -> list[str]:
-    return ["day1", "day2", "hour", "weekday"] + (["is_holiday"] if with_holiday else [])
-
-
-def _calendar(df: DataFrame, t: str) -> DataFrame:
-    ts = F.timestamp_seconds(F.col(t))
-    return (df.withColumn("hour", local_hour(ts).cast("double"))
-            .withColumn("weekday", local_weekday(ts).cast("double")))
-
-
-def request_tree_forecast(requests: DataFrame, holidays: DataFrame | None = None,
-                          params: dict | None = None) -> DataFrame:
-    """Payload per valid request: ``request_id, fc_col, fc_values, fc_unixtime, model``."""
-    valid = valid_requests(requests)
-    elements = request_elements(valid)
-    mean = F.abs(F.avg("v"))
-    scale = elements.groupBy("request_id").agg(F.when(mean > 0, mean).otherwise(F.lit(1.0)).alias("scale"))
-    known = elements.filter(F.col("v").isNotNull())
-    shifted = [known.select("request_id", (F.col("t") + days * DAY).alias("t"), F.col("v").alias(f"v{days}"))
-               for days in (1, 2)]
-    train = (known.join(shifted[0], ["request_id", "t"]).join(shifted[1], ["request_id", "t"], "left")
-             .join(scale, "request_id"))
-    train = train.select("request_id", "t", (F.col("v") / F.col("scale")).alias("y"),
-                         (F.col("v1") / F.col("scale")).alias("day1"),
-                         (F.coalesce("v2", "v1") / F.col("scale")).alias("day2"))
-    targets = request_targets(valid, elements)
-    back2 = known.select("request_id", (F.col("t") + DAY).alias("src"), F.col("v").alias("v2"))
-    fut = (targets.join(back2, ["request_id", "src"], "left").join(scale, "request_id")
-           .select("request_id", "k", "t", (F.col("value") / F.col("scale")).alias("day1"),
-                   (F.coalesce("v2", "value") / F.col("scale")).alias("day2"), "scale"))
-    with_holiday = holidays is not None
-    if with_holiday:
-        flags = (holiday_calendar_rows(requests, holidays)
-                 .select("request_id", F.unix_seconds("ts").alias("t"), "is_holiday"))
-        train = train.join(flags, ["request_id", "t"], "left")
-        fut = fut.join(flags, ["request_id", "t"], "left")
-        train = train.withColumn("is_holiday", F.coalesce(F.col("is_holiday"), F.lit(0)).cast("double"))
-        fut = fut.withColumn("is_holiday", F.coalesce(F.col("is_holiday"), F.lit(0)).cast("double"))
-    feats = _features(train, with_holiday)
-    assembler = VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="skip")
-    model = GBTRegressor(featuresCol="features", labelCol="y", **(params or REQUEST_GBT_PARAMS)).fit(
-        assembler.transform(_calendar(train, "t")))
-    scored = model.transform(assembler.transform(_calendar(fut.filter(F.col("day1").isNotNull()), "t")))
-    yhat = scored.select("request_id", "k", (F.col("prediction") * F.col("scale")).alias("yhat"))
-    per_request = (fut.select("request_id", "k", "t").join(yhat, ["request_id", "k"], "left")
-                   .groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct("k", "t", "yhat"))).alias("fc")))
-    fc_col = F.when(F.col("col_name").endswith("_pred"), F.col("col_name")) \
-        .otherwise(F.concat(F.col("col_name"), F.lit("_pred")))
-    out = valid.select("request_id", fc_col.alias("fc_col")).join(per_request, "request_id", "left")
-    return out.select(
-        "request_id", "fc_col",
-        F.coalesce(F.transform("fc", lambda e: e["yhat"]), F.array().cast("array<double>")).alias("fc_values"),
-        F.coalesce(F.transform("fc", lambda e: e["t"]), F.array().cast("array<bigint>")).alias("fc_unixtime"),
-        F.lit("gbt_holiday" if with_holiday else "gbt").alias("model"))
-
-
-def run_request_tree_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return request_tree_forecast(read_table(spark, data_dir, "forecast_requests"))
-
-
-def run_request_holiday_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return request_tree_forecast(read_table(spark, data_dir, "forecast_requests"),
-                                 read_table(spark, data_dir, "holidays"))
-
-
 #: Day-weighting factors searched by the tuned request forecast (1.0 = the day-ago value alone).
 TUNED_ALPHAS = (0.2, 0.4, 0.6, 0.8, 1.0)
 #: Days back averaged by the tuned forecast.
