@@ -240,7 +240,7 @@ def groups_of_rows(docs: DataFrame, width: int, similarity: float, coordinates:
                    f"{folder}/nodes")
     threshold = collision_threshold(similarity, coordinates)
     clusters = connected_components(candidate_links(nodes, threshold, coordinates, folder), f"{folder}/clusters")
-    links = confirmed_links(docs, nodes, clusters, width, similarity)
+    links = stored_from_texts(confirmed_links(docs, nodes, clusters, width, similarity), f"{folder}/links")
     roots = connected_components(links, f"{folder}/components")
     return (signed.drop("signature").join(if_small(roots), F.col("words") == F.col("node"), "left")
             .withColumn("component", F.coalesce("root", "words")).drop("node", "root"))
