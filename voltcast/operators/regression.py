@@ -1,18 +1,19 @@
 """Linear forecast models fitted by normal equations: date parts, windows, lags with calendar, sine trends.
 
-A ridge regression needs only ``X'X`` and ``X'y``. Those are sums, so Spark computes
-them for every group (a meter, or a step ahead pooled over meters) in one hash
-aggregate that combines on the map side; the tiny per-group systems (a dozen unknowns)
-are then solved with NumPy in ``applyInPandas``, one row per group. Prediction is a
-dot product of the coefficient array with the feature array, JVM-side. No training row
-ever leaves the JVM and no driver loop runs over meters or steps.
+A linear fit needs only sums of products. Spark computes them for every group (a meter, or a step ahead
+pooled over meters) in one hash aggregate that combines on the map side; the small systems (a dozen unknowns) are
+then solved with NumPy, many in one batch. Prediction is a dot product of the coefficient array with the feature
+array, JVM-side. No training row ever leaves the JVM and no driver loop runs over meters or steps.
 
 Features are arrays whose first element is the constant 1 (not penalised).
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -22,15 +23,17 @@ from pyspark.sql import types as T
 
 from voltcast.functions.calendar import local_hour, local_weekday
 from voltcast.operators.baselines import forecast_targets, january_fit_frame, january_summary
-from voltcast.operators.gbt import level_scale
+from voltcast.operators.elastic_net import coordinate_descent
 from voltcast.operators.holidays import flag_holidays, meter_regions
 from voltcast.operators.lags import anchor_rows
 from voltcast.operators.prepare import read_prepared_series
-from voltcast.operators.splits import TRAIN_END
+from voltcast.operators.splits import TRAIN_END, TRAIN_START, in_range
 from voltcast.sources.tables import read_table
 
 #: Ridge penalty (on standardised problems of scaled values).
 RIDGE_L2 = 1e-3
+#: Penalty of the elastic net, for features and labels with deviation 1.
+NET_PENALTY = 0.01
 #: Window of preceding rows used by the window regression, and lags of the lag regression.
 WINDOW_ROWS = 10
 ARDL_LAGS = 4
@@ -39,35 +42,77 @@ CHANGEPOINT_SHARES = (0.2, 0.4, 0.6, 0.8)
 
 
 def normal_equations(rows: DataFrame, keys: list[str], n_features: int, x: str = "x", y: str = "y") -> DataFrame:
-    """Per group: ``xtx`` (upper triangle, row-major), ``xty`` and ``n`` from feature arrays."""
+    """Per group: ``xtx`` (upper triangle, row-major), ``xty``, ``yty`` and ``n`` from feature arrays."""
     xs = [F.col(x)[i] for i in range(n_features)]
     tri = [F.sum(xs[i] * xs[j]) for i in range(n_features) for j in range(i, n_features)]
     return (rows.filter(F.col(y).isNotNull())
             .groupBy(*keys).agg(F.array(*tri).alias("xtx"), F.array(*[F.sum(v * F.col(y)) for v in xs]).alias("xty"),
-                                F.count(F.lit(1)).alias("n")))
-
-
-def solve_ridge(equations: DataFrame, keys: list[str], n_features: int, l2: float = RIDGE_L2) -> DataFrame:
-    """Coefficients per group (``coef`` array) from its normal equations; the intercept is not penalised."""
-    key_fields = [f for f in equations.schema.fields if f.name in keys]
-    schema = T.StructType(key_fields + [T.StructField("coef", T.ArrayType(T.DoubleType()))])
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for rec in pdf.itertuples(index=False):
-            a = np.zeros((n_features, n_features))
-            tri = iter(np.asarray(rec.xtx, dtype=float))
-            for i in range(n_features):
-                for j in range(i, n_features):
-                    a[i, j] = a[j, i] = next(tri)
-            scale = max(float(np.trace(a)) / n_features, 1e-12)
-            penalty = np.eye(n_features) * l2 * scale
-            penalty[0, 0] = 0.0
-            coef = np.linalg.lstsq(a + penalty, np.asarray(rec.xty, dtype=float), rcond=None)[0]
-            out.append([getattr(rec, k) for k in keys] + [coef.tolist()])
-        return pd.DataFrame(out, columns=keys + ["coef"])
-
-    return equations.groupBy(*keys).applyInPandas(solve, schema)
+                                F.sum(F.col(y) * F.col(y)).alias("yty"), F.count(F.lit(1)).alias("n")))
+
+
+def ridge(xtx: np.ndarray, xty: np.ndarray, yty: float, n: int, l2: float = RIDGE_L2) -> np.ndarray:
+    """Least squares with a fixed penalty on squared coefficients."""
+    penalty = np.eye(len(xty)) * l2 * max(float(np.trace(xtx)) / len(xty), 1e-12)
+    penalty[0, 0] = 0.0
+    return np.linalg.lstsq(xtx + penalty, xty, rcond=None)[0]
+
+
+def _standardised(solve: Callable[[np.ndarray, np.ndarray, int], np.ndarray]) -> Callable[..., np.ndarray]:
+    """A solver of the original system from one for features and labels with mean 0 and deviation 1."""
+    def solved(xtx: np.ndarray, xty: np.ndarray, yty: float, n: int) -> np.ndarray:
+        means, level = xtx[0, 1:] / n, xty[0] / n
+        spread = np.sqrt(np.maximum(np.diag(xtx)[1:] / n - means**2, 0))
+        height = math.sqrt(max(yty / n - level**2, 0))
+        scale = np.where(spread > 1e-9 * (1 + np.abs(means)), spread, np.inf)
+        if height <= 1e-9 * (1 + abs(level)):
+            return np.concatenate([[level], np.zeros(len(means))])
+        b = solve((xtx[1:, 1:] / n - np.outer(means, means)) / np.outer(scale, scale), (xty[1:] / n - means * level) / (scale * height), n)
+        b = b * height / scale
+        return np.concatenate([[level - means @ b], b])
+    return solved
+
+
+@_standardised
+def elastic_net(correlations: np.ndarray, with_label: np.ndarray, n: int) -> np.ndarray:
+    """Small penalties on absolute and squared coefficients in equal parts; weak features drop out."""
+    return coordinate_descent(correlations, with_label[:, None], NET_PENALTY / 2, NET_PENALTY / 4)[:, 0]
+
+
+@_standardised
+def bayesian_ridge(correlations: np.ndarray, with_label: np.ndarray, n: int) -> np.ndarray:
+    """Ridge whose penalty follows from the data: the one under which they are most likely."""
+    sizes, axes = np.linalg.eigh(correlations)
+    sizes, along = np.maximum(sizes, 0) * n, axes.T @ with_label * n
+    penalty, noise = 1.0, 1.0
+    for _ in range(300):
+        b = along / (sizes + penalty * noise)
+        known = (sizes / (sizes + penalty * noise)).sum()
+        left = max(n - 2 * along @ b + (sizes * b) @ b, 1e-9 * n)
+        before, (penalty, noise) = (penalty, noise), (known / max(b @ b, 1e-12), left / max(n - known, 1.0))
+        if np.allclose(before, (penalty, noise), rtol=1e-6):
+            break
+    return axes @ (along / (sizes + penalty * noise))
+
+
+def solve(equations: DataFrame, keys: list[str], solver: Callable[..., np.ndarray]) -> DataFrame:
+    """Coefficients per group (``coef`` array) from its normal equations."""
+    schema = T.StructType([f for f in equations.schema.fields if f.name in keys] + [T.StructField("coef", T.ArrayType(T.DoubleType()))])
+
+    def solved(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for r in batch.itertuples(index=False):
+                whole = np.zeros((len(r.xty), len(r.xty)))
+                whole[np.triu_indices(len(r.xty))] = r.xtx
+                found.append(solver(whole + np.triu(whole, 1).T, np.asarray(r.xty, dtype=float), r.yty, r.n))
+            yield batch[[f.name for f in schema.fields[:-1]]].assign(coef=found)
+
+    return equations.mapInPandas(solved, schema)
+
+
+def solve_ridge(equations: DataFrame, keys: list[str], l2: float = RIDGE_L2) -> DataFrame:
+    """Ridge coefficients per group; the intercept is not penalised."""
+    return solve(equations, keys, partial(ridge, l2=l2))
 
 
 def dot(coef: Column, x: Column) -> Column:
@@ -88,12 +133,11 @@ def cyclic_parts(ts: Column) -> list[Column]:
 # --- date parts, per meter ---------------------------------------------------------------
 
 def datepart_regression_forecast(prepared: DataFrame) -> DataFrame:
-    """Per-meter ridge regression of load on date parts, fitted on January, forecasting the next day."""
+    """Per-meter elastic net of load on date parts, fitted on January, forecasting the next day."""
     jan = january_fit_frame(prepared)
     x = F.array(F.lit(1.0), *cyclic_parts(F.col("ts")))
     p = 1 + len(cyclic_parts(F.col("ts")))
-    coef = solve_ridge(normal_equations(jan.select("meter_id", x.alias("x"), F.col("value").alias("y")),
-                                        ["meter_id"], p), ["meter_id"], p)
+    coef = solve(normal_equations(jan.select("meter_id", x.alias("x"), F.col("value").alias("y")), ["meter_id"], p), ["meter_id"], elastic_net)
     t = forecast_targets(january_summary(jan)).join(coef, "meter_id")
     return t.select("meter_id", "ts", F.col("h").cast("int"),
                     dot(F.col("coef"), F.array(F.lit(1.0), *cyclic_parts(F.col("ts")))).alias("yhat"))
@@ -106,21 +150,22 @@ def run_datepart_regression_forecast(spark: SparkSession, data_dir: str) -> Data
 # --- pooled lag regressions ----------------------------------------------------------------
 
 def _pooled_rows(prepared: DataFrame, n_lags: int) -> DataFrame:
-    """One-day-ahead anchor rows with ``n_lags`` lags, scaled by the meter's January level."""
-    rows = anchor_rows(prepared, F.lit(n_lags), F.col("d"))
-    scale = level_scale(prepared)
-    return (rows.join(scale, "meter_id")
+    """One-day-ahead January anchors with ``n_lags`` lags, scaled by the meter's mean level in January."""
+    mean = F.abs(F.avg("value"))
+    scale = january_fit_frame(prepared).groupBy("meter_id").agg(F.when(mean > 0, mean).otherwise(1.0).alias("scale"))
+    near = prepared.filter(in_range("ts", TRAIN_START, TRAIN_END + dt.timedelta(days=1)))
+    return (anchor_rows(near, F.lit(n_lags), F.col("d")).join(scale, "meter_id")
             .withColumn("lags", F.transform("lags", lambda v: v / F.col("scale")))
             .withColumn("y", F.col("label") / F.col("scale")))
 
 
-def _fit_and_forecast(rows: DataFrame, features: Column, p: int) -> DataFrame:
-    """Fit one ridge model per (step, h) on anchors with January targets; forecast from each meter's
+def _fit_and_forecast(rows: DataFrame, features: Column, p: int, solver: Callable[..., np.ndarray] = ridge) -> DataFrame:
+    """Fit one model per (step, h) on anchors with January targets; forecast from each meter's
     last January anchor."""
     keys = ["step_seconds", "h"]
     rows = rows.withColumn("x", features)
     train = rows.filter(F.col("target_ts") < F.lit(TRAIN_END))
-    coef = solve_ridge(normal_equations(train, keys, p), keys, p)
+    coef = solve(normal_equations(train, keys, p), keys, solver)
     last = (rows.filter(F.col("anchor_ts") < F.lit(TRAIN_END)).groupBy("meter_id")
             .agg(F.max("anchor_ts").alias("anchor_ts")))
     origin = rows.join(last, ["meter_id", "anchor_ts"])
@@ -130,10 +175,10 @@ def _fit_and_forecast(rows: DataFrame, features: Column, p: int) -> DataFrame:
 
 
 def window_regression_forecast(prepared: DataFrame, window: int = WINDOW_ROWS) -> DataFrame:
-    """Pooled ridge on the preceding ``window`` values, one model per step ahead (and step size)."""
+    """Pooled Bayesian ridge on the preceding ``window`` values, one model per step ahead (and step size)."""
     rows = _pooled_rows(prepared, window)
     features = F.concat(F.array(F.lit(1.0)), F.col("lags"))
-    return _fit_and_forecast(rows, features, 1 + window)
+    return _fit_and_forecast(rows, features, 1 + window, bayesian_ridge)
 
 
 def run_window_regression_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +222,7 @@ def sine_trend_fit(prepared: DataFrame) -> DataFrame:
     p = 2 + len(CHANGEPOINT_SHARES) + 8
     feats = _sine_trend_features(F.col("pos").cast("double"), F.col("n").cast("double"), F.col("day_len"))
     coef = solve_ridge(normal_equations(jan.select("meter_id", feats.alias("x"), F.col("value").alias("y")),
-                                        ["meter_id"], p), ["meter_id"], p)
+                                        ["meter_id"], p), ["meter_id"])
     fitted = jan.join(coef, "meter_id").select(
         "meter_id", "ts", F.col("pos").cast("long"), F.lit("fit").alias("kind"),
         dot(F.col("coef"), feats).alias("yhat"), F.col("value").alias("actual"))
