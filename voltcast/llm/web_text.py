@@ -289,7 +289,7 @@ def fitted(pages: DataFrame, sample: int = SAMPLE) -> Trees | None:
             for i, html in enumerate(batch["html"]):
                 yield pd.DataFrame({"nodes": [rows.tobytes() for rows in examples(html, len(html) + i)]})
 
-    marked = pages.where(F.lower("html").rlike("<(article|main)[ >]")).select(F.col("html").cast("string"))
+    marked = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]")).select(F.col("html").cast("string"))
     chosen = hashed_sample(marked, sample).mapInPandas(described, "nodes binary").collect()
     rows = np.frombuffer(b"".join(row["nodes"] for row in chosen), dtype=np.float32).reshape(-1, 17)
     return Trees(rows[:, 1:], rows[:, 0]) if len(rows) and 0 < rows[:, 0].mean() < 1 else None
