@@ -142,14 +142,14 @@ def run_prepare_series(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "series")
     clean, meters = read_clean_readings(spark, data_dir), read_table(spark, data_dir, "meters")
     write_prepared_series(prepare_series(clean, meters), f"{folder}/prepared")
-    prepare_status(clean, meters).write.mode("overwrite").parquet(f"{folder}/status")
+    prepare_status(clean, meters).write.parquet(f"{folder}/status")
     return spark.read.parquet(f"{folder}/prepared")
 
 
 def write_prepared_series(prepared: DataFrame, path: str) -> None:
     """Write the prepared series, clustered by meter and sorted by time within files."""
     (prepared.repartition("meter_id").sortWithinPartitions("meter_id", "ts")
-     .write.mode("overwrite").parquet(path))
+     .write.parquet(path))
 
 
 # DuckDB statement of the step rule, the grid and the interpolation.

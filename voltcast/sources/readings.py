@@ -91,15 +91,15 @@ def write_clean_table(clean: DataFrame, path: str, buckets: int = CLEAN_TABLE_BU
     (clean.withColumn("meter_bucket", bucket)
      .repartition("meter_bucket")
      .sortWithinPartitions("meter_id", "ts")
-     .write.mode("overwrite").partitionBy("meter_bucket").parquet(path))
+     .write.partitionBy("meter_bucket").parquet(path))
 
 
 def ingest(raw: DataFrame, folder: str) -> None:
     """Write the clean table, the quarantined lines with their reasons, and the counts below ``folder``."""
     parsed = parse_readings(raw)
-    quarantine(parsed).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    quarantine(parsed).write.parquet(f"{folder}/quarantine")
     write_clean_table(first_delivered(parsed.filter(F.col("reject_reason").isNull())), f"{folder}/clean")
-    ingest_counts(raw).write.mode("overwrite").json(f"{folder}/counts")
+    ingest_counts(raw).write.json(f"{folder}/counts")
 
 
 def read_clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
