@@ -77,8 +77,7 @@ def test_merge_is_idempotent_and_order_free(spark, tmp_path):
     assert _sorted(M.merge_deliveries(spark, everything, root, batches_per_job=1),
                    ["meter_id", "ts", "value"]) == want
     M.merge_lines(spark, everything, root)
-    clean = spark.read.parquet(os.path.join(root, "clean")).select("meter_id", "ts", "value")
-    assert _sorted(clean, ["meter_id", "ts", "value"]) == want
+    assert _sorted(M.clean_table(spark, root), ["meter_id", "ts", "value"]) == want
 
 
 def test_merge_and_stream_by_uri(spark, tmp_path):

@@ -18,7 +18,7 @@ from voltcast.operators.prepare import read_prepared_series
 from voltcast.operators.recent_days import FEATURES, forecast, span_features
 from voltcast.plans.backtest import TEST_START_S
 from voltcast.plans.tree_backtest import DAY, ORIGIN_EVERY, TRAIN_WINDOW
-from voltcast.session import new_folder, path_exists
+from voltcast.session import new_folder, path_exists, write_once
 
 #: Parameters of every model, and fits that run at a time.
 PARAMS = {"maxIter": 6, "maxDepth": 3, "stepSize": 0.3, "minInstancesPerNode": 20, "seed": 42}
@@ -45,20 +45,20 @@ def lead_time_forecasts(prepared: DataFrame, folder: str, params: dict | None =
     any rows in January there is no model and no forecast.
     """
     spark, second = prepared.sparkSession, F.unix_seconds("ts")
-    if not path_exists(spark, f"{folder}/features/_SUCCESS"):
+    if not path_exists(spark, f"{folder}/features"):
         first = prepared.groupBy("meter_id").agg(F.unix_seconds(F.min("ts")).alias("first_s"))
         spans = prepared.where(second < END_S).select("meter_id", "ts", "value", (F.floor(second / ORIGIN_EVERY) * ORIGIN_EVERY).alias("start_s"))
-        (span_features(spans, ORIGIN_EVERY).join(first, "meter_id").where((second >= TEST_START_S - TRAIN_WINDOW) & (F.col("start_s") >= F.col("first_s") + 2 * DAY))
-         .withColumn("lead", (second - F.col("start_s")).cast("int")).hint("rebalance", "lead").write.mode("overwrite").partitionBy("lead")
-         .parquet(f"{folder}/features"))
+        rows = (span_features(spans, ORIGIN_EVERY).join(first, "meter_id").where((second >= TEST_START_S - TRAIN_WINDOW) & (F.col("start_s") >= F.col("first_s") + 2 * DAY))
+                .withColumn("lead", (second - F.col("start_s")).cast("int")).hint("rebalance", "lead"))
+        write_once(spark, f"{folder}/features", rows.write.partitionBy("lead").parquet)
     features = spark.read.parquet(f"{folder}/features")
     leads = sorted(r["lead"] for r in features.where(second < TEST_START_S).select("lead").distinct().collect())
 
     def fit(lead: int) -> None:
-        if not path_exists(spark, f"{folder}/forecasts/{lead}/_SUCCESS"):
+        if not path_exists(spark, f"{folder}/forecasts/{lead}"):
             own = with_start_value(features.where(F.col("lead") == lead))
             found = forecast(own.where(second < TEST_START_S), own.where(second >= TEST_START_S), params or PARAMS)
-            found.select("meter_id", "ts", "lead", "value", "day_ago", "yhat").write.mode("overwrite").parquet(f"{folder}/forecasts/{lead}")
+            write_once(spark, f"{folder}/forecasts/{lead}", found.select("meter_id", "ts", "lead", "value", "day_ago", "yhat").write.parquet)
 
     with ThreadPoolExecutor(max_workers=PARALLEL) as pool:
         list(pool.map(fit, leads))

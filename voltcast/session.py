@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Time zone used for all instants. Calendar features use Berlin local time on top.
 SESSION_TZ = "UTC"
@@ -73,6 +75,37 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
+def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> bool:
+    """Let ``write`` fill a new folder that becomes ``path`` when it is complete, unless ``path`` exists; say whether it was written.
+
+    What a stopped run left lies beside ``path`` under a hidden name. It is neither read nor removed.
+    """
+    if path_exists(spark, path):
+        return False
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    attempt = f"{parent}/.{name}-{uuid.uuid4().hex}"
+    write(attempt)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    target = hadoop.Path(path)
+    if not target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(hadoop.Path(attempt), target):
+        raise OSError(f"{attempt} is complete but could not become {path}")
+    return True
+
+
+def write_version(spark: SparkSession, folder: str, write: Callable[[str], None]) -> int:
+    """Add the next version to a table that is kept in versions, and return its number. Earlier ones stay as they are."""
+    version = 0
+    while not write_once(spark, f"{folder}/version={version}", write):
+        version += 1
+    return version
+
+
+def latest(spark: SparkSession, folder: str, key: str) -> DataFrame:
+    """A table kept in versions and partitioned by ``key``, a day: the rows of each day's last version."""
+    rows = spark.read.parquet(folder)
+    return rows.join(F.broadcast(rows.groupBy(key).agg(F.max("version").alias("version"))), [key, "version"]).drop("version")
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of one Parquet table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")

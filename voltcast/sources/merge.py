@@ -6,9 +6,10 @@ first line per (meter, instant); the clean table keeps, per key, the line first
 so merging is commutative and idempotent: replaying a batch, merging batches together
 or in another order all give the same table.
 
-Layout: the clean table is partitioned by event ``day``. A merge reads only the day
-partitions its batches touch, takes the per-key minimum of stored and new lines, and
-replaces exactly those partitions (dynamic partition overwrite). Merged batch ids are
+Layout: the clean table is kept in versions, each partitioned by event ``day``. A merge reads
+only the days its batches touch, takes the per-key minimum of stored and new lines, and
+writes those days as a new version; readers take each day's last one. Older versions stay
+until the table's owner removes them. Merged batch ids are
 recorded in a log folder only after their data is written; a restart merges the
 batches missing from the log (a batch merged but not logged is merged again, which
 changes nothing).
@@ -22,7 +23,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltcast.session import checkpoint_root, path_exists
+from voltcast.session import checkpoint_root, latest, path_exists, write_version
 from voltcast.sources.readings import first_delivered, parse_readings, quarantine
 from voltcast.sources.tables import read_table
 
@@ -47,21 +48,16 @@ def merge_lines(spark: SparkSession, lines: DataFrame, root: str) -> None:
     """Merge raw reading lines into the clean table under ``root`` and quarantine invalid ones."""
     clean_dir = os.path.join(root, "clean")
     parsed = parse_readings(lines)
-    (quarantine(parsed).withColumn("batch", batch_key())
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
-     .parquet(os.path.join(root, "quarantine")))
+    write_version(spark, os.path.join(root, "quarantine"), quarantine(parsed).withColumn("batch", batch_key()).write.partitionBy("batch").parquet)
     new = (first_delivered(parsed.filter(F.col("reject_reason").isNull()), extra=ORDER)
            .withColumn("day", F.to_date("ts"))).persist()
     days = [r.day for r in new.select("day").distinct().collect()]
     merged = new
     if days and path_exists(spark, clean_dir):
-        stored = spark.read.parquet(clean_dir).filter(F.col("day").isin(days))
+        stored = latest(spark, clean_dir, "day").filter(F.col("day").isin(days))
         both = stored.select(*new.columns).unionByName(new)
         merged = first_delivered(both, extra=ORDER).withColumn("day", F.to_date("ts"))
-        # Materialise before overwriting the partitions it was read from.
-        merged = merged.checkpoint(eager=True)
-    (merged.hint("rebalance", "day").sortWithinPartitions("meter_id", "ts")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(clean_dir))
+    write_version(spark, clean_dir, merged.hint("rebalance", "day").sortWithinPartitions("meter_id", "ts").write.partitionBy("day").parquet)
     new.unpersist()
 
 
@@ -79,9 +75,16 @@ def merge_deliveries(spark: SparkSession, readings: DataFrame, root: str,
     pending = sorted(b for b in (r.batch for r in keyed.select("batch").distinct().collect()) if b not in done)
     for i in range(0, len(pending), batches_per_job):
         group = pending[i:i + batches_per_job]
-        merge_lines(spark, keyed.filter(F.col("batch").isin(group)).drop("batch"), root)
+        received = (F.col("received_at") >= F.to_timestamp(F.lit(group[0]))) & (
+            F.col("received_at") < F.to_timestamp(F.lit(group[-1])) + F.expr("INTERVAL 1 DAY"))
+        merge_lines(spark, keyed.filter(received & F.col("batch").isin(group)).drop("batch"), root)
         spark.createDataFrame([(b,) for b in group], "batch string").write.mode("append").parquet(log_dir)
-    return spark.read.parquet(os.path.join(root, "clean")).select("meter_id", "ts", "value")
+    return clean_table(spark, root)
+
+
+def clean_table(spark: SparkSession, root: str) -> DataFrame:
+    """The clean readings that all merges under ``root`` have left."""
+    return latest(spark, os.path.join(root, "clean"), "day").select("meter_id", "ts", "value")
 
 
 def run_merge_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

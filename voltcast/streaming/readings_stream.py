@@ -5,16 +5,14 @@ Files are read with the file stream source in arrival order. Each micro-batch ru
 checkpoint hands back after a restart:
 
 1. invalid lines go to the quarantine folder ``batch_id=N``;
-2. the batch's first-delivered lines per (meter, instant) that were not appended by an
-   earlier batch are appended to the clean table, partitioned by event ``day`` and
-   ``batch_id``; the anti-join reads only the days the batch touches and never the
-   batch's own earlier output, so a replayed batch writes the same rows again;
-3. hourly means of every day the batch touched are recomputed from the clean table and
-   replace those day partitions of the hourly table (dynamic partition overwrite), so
-   the hourly table is updated in place and restarts never double count.
-
-Lines may update a day for as long as their event time lies within the lateness
-allowance of the latest event time seen; within the allowance results are exact.
+2. the batch's first-delivered lines per (meter, instant) that no earlier batch has
+   appended go to the clean table, partitioned by ``batch_id`` and event ``day``; the
+   anti-join reads only the days the batch touches;
+3. hourly means of every day the batch touched are worked out anew from the clean table
+   and become a new version of those days; readers take each day's last version.
+
+A part appears once it is complete and is never replaced, so a replayed batch writes only
+what is missing. Lines may be late by any time: the clean table itself tells what is known.
 """
 
 from __future__ import annotations
@@ -25,7 +23,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltcast.session import checkpoint_root, path_exists
+from voltcast.session import checkpoint_root, latest, path_exists, write_once
 from voltcast.sources.readings import first_delivered, parse_readings, quarantine
 from voltcast.sources.tables import READINGS
 
@@ -38,31 +36,27 @@ def _touched_days(df: DataFrame) -> list:
 def _existing(spark: SparkSession, path: str, days: list, batch_id: int) -> DataFrame | None:
     if not days or not path_exists(spark, path):
         return None
-    return (spark.read.parquet(path)
+    return (spark.read.schema("meter_id long, ts timestamp, batch_id int, day date").parquet(path)
             .filter(F.col("day").isin(days) & (F.col("batch_id") != batch_id)))
 
 
 def _process_batch(batch: DataFrame, batch_id: int, out: dict, hourly: bool) -> None:
     spark = batch.sparkSession
     parsed = parse_readings(batch)
-    (quarantine(parsed).write.mode("overwrite")
-     .parquet(os.path.join(out["quarantine"], f"batch_id={batch_id}")))
+    write_once(spark, os.path.join(out["quarantine"], f"batch_id={batch_id}"), quarantine(parsed).write.parquet)
     valid = parsed.filter(F.col("reject_reason").isNull())
     fresh = (first_delivered(valid, extra=("received_at", "source_file", "line_no"))
              .withColumn("day", F.to_date("ts"))).persist()
     days = _touched_days(fresh)
     before = _existing(spark, out["clean"], days, batch_id)
     new = fresh if before is None else fresh.join(before.select("meter_id", "ts"), ["meter_id", "ts"], "left_anti")
-    (new.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "day")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day", "batch_id").parquet(out["clean"]))
+    write_once(spark, os.path.join(out["clean"], f"batch_id={batch_id}"), new.hint("rebalance", "day").write.partitionBy("day").parquet)
     if hourly and days:
         clean = spark.read.parquet(out["clean"]).filter(F.col("day").isin(days))
         per_hour = (clean.groupBy("meter_id", F.date_trunc("hour", "ts").alias("hour_start"))
                     .agg(F.avg("value").alias("mean_kw"), F.count("value").alias("n_values"))
                     .withColumn("day", F.to_date("hour_start")))
-        (per_hour.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(out["hourly"]))
+        write_once(spark, os.path.join(out["hourly"], f"version={batch_id}"), per_hour.hint("rebalance", "day").write.partitionBy("day").parquet)
     fresh.unpersist()
 
 
@@ -96,7 +90,7 @@ def clean_table(spark: SparkSession, out: dict) -> DataFrame:
 
 
 def hourly_table(spark: SparkSession, out: dict) -> DataFrame:
-    return spark.read.parquet(out["hourly"]).select("meter_id", "hour_start", "mean_kw", "n_values")
+    return latest(spark, out["hourly"], "day").select("meter_id", "hour_start", "mean_kw", "n_values")
 
 
 def _fresh_root(spark: SparkSession, name: str) -> str:
