@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -299,6 +301,33 @@ def test_quality_and_loss_differences_on_held_out_texts(spark, docs):
     assert language_models.loss_differences(docs, known.limit(0)).count() == quality.scored(docs, known.limit(0)).count() == len(odd_rows())
 
 
+@pytest.mark.parametrize("package, span", [(1 << 22, 1 << 24), (700, 900)])
+def test_losses_match_plain_counts(spark, docs, monkeypatch, package, span):
+    """Words and pairs counted one by one, without the document in question; many packages and ranges change nothing."""
+    monkeypatch.setattr(language_models.packages, "__defaults__", (package,))
+    monkeypatch.setattr(language_models, "RANGE_BYTES", span)
+    table = docs.select("doc_id", "text").unionByName(labelled(spark).select("doc_id", "text").where("doc_id between 100 and 130"))
+    wanted = {i for i in range(100, 130, 3)} | {1, 2}
+    found = language_models.loss_differences(table, spark.createDataFrame([(i,) for i in wanted], "doc_id long"))
+    texts = [(r.doc_id, re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), r.text or ""))) for r in table.collect()]
+    counts = [(i in wanted, i, Counter([*w, None] if w else []), Counter(zip([None, *w], [*w, None]) if w else [])) for i, w in texts]
+    vocabulary = len(set().union(*(c[2] for c in counts)))
+    sums = [[sum((c[k] for c in counts if c[0] or not own), Counter()) for k in (2, 3)] for own in (True, False)]
+    want = []
+    for (i, w), (marked, _, single, pair) in zip(texts, counts):
+        both = []
+        for (ones, twos), seen in zip(sums, (marked, True)):
+            n = ones.total() - seen * single.total()
+            loss = 0.0
+            for a, b in zip([None, *w], [*w, None]) if w else ():
+                alone = (ones[b] - seen * single[b] + 1) / (n + vocabulary)
+                loss -= math.log((twos[a, b] - seen * pair[a, b] + 20 * alone) / (ones[a] - seen * single[a] + 20))
+            both.append(loss / (len(w) + 1))
+        want.append((-1 if i is None else i, len(w), *both, both[0] - both[1]))
+    got = [(-1 if r.doc_id is None else r.doc_id, *r[1:]) for r in found.collect()]
+    assert np.allclose(sorted(got), sorted(want), atol=1e-9)
+
+
 def test_rates_reach_their_targets(spark, docs):
     rows = [(i, ("der die das und " if i % 3 == 0 else "the of and with ") * (5 + i % 7), "de" if i % 3 == 0 else "en") for i in range(300)]
     table = spark.createDataFrame(rows, "doc_id long, text string, domain string")
