@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltcast.llm.common import if_small, read, scratch_folder, settings, stored
-from voltcast.session import path_exists
+from voltcast.session import path_exists, write_once
 
 #: White space that does not count when texts are compared.
 SPACES = "[\\x20\\x09-\\x0D]+"
@@ -73,7 +73,7 @@ def first_seen(content: DataFrame, source: str, folder: str, files_per_batch: in
     state = reader.parquet(source).groupBy("digest").agg(F.min(F.expr(PRECEDENCE)).alias("stays"), F.count("*").alias("group_size"))
 
     def keep(changed: DataFrame, batch: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{folder}/changes/batch={batch}")
+        write_once(spark, f"{folder}/changes/batch={batch}", changed.write.parquet)
 
     with settings(spark, _STATE):
         query = (state.writeStream.outputMode("update").foreachBatch(keep).trigger(availableNow=True)
