@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_matches
-from voltcast.operators.prepare import PREPARED_SERIES_SQL, prepare_series, prepare_status, run_prepare_series
+from voltcast.operators.prepare import PREPARED_SERIES_SQL, prepare_series, prepare_status, read_prepared_series, run_prepare_series
 from voltcast.sources import readings
 from voltcast.sources.readings import CLEAN_READINGS_SQL, clean_readings, run_ingest_readings
 from voltcast.sources.tables import METERS, READINGS
@@ -97,3 +97,20 @@ def test_meters_without_a_series_have_a_reason(spark):
     meters = spark.createDataFrame([(m, 1, "c", "main", None, t0, None) for m in (1, 2, 3, 4)], METERS)
     assert {r.meter_id: r.status for r in prepare_status(clean, meters).collect()} == {
         1: "single_instant", 2: "no_values", 3: "ok", 4: "no_readings"}
+
+
+def test_preparing_reads_and_joins_the_readings_once(spark, sf_small, capsys):
+    read_prepared_series(spark, sf_small).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan parquet [meter_id") == 2 and plan.count("utc_timestamp:string") == 1
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_gaps_longer_than_a_value_and_nulls_at_the_edges(spark):
+    t0, hour = dt.datetime(2016, 1, 1), dt.timedelta(hours=1)
+    values = {0: None, 1: 2.0, 4: 8.0, 5: None, 7: None}
+    clean = spark.createDataFrame([(1, t0 + k * hour, v) for k, v in values.items()], "meter_id long, ts timestamp, value double")
+    meters = spark.createDataFrame([(1, 1, "c", "main", 3600, t0, None)], METERS)
+    rows = prepare_series(clean, meters).orderBy("ts").collect()
+    assert [(r.value, r.filled) for r in rows] == [(2.0, True), (2.0, False), (4.0, True), (6.0, True), (8.0, False),
+                                                   (8.0, True), (8.0, True), (8.0, True)]
