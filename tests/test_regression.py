@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,3 +99,16 @@ def test_lags_and_holidays_enter_the_regression(spark):
     errors = [R.ardl_regression_forecast(prepared, meters, sites, h).where("hour(ts) between 4 and 20 and to_date(ts) = '2016-02-01'")
               .agg(F.avg(F.abs(F.col("yhat") - F.col("actual")) / F.col("actual"))).first()[0] for h in (days, days.limit(0))]
     assert errors[0] < 0.25 and errors[0] < 0.5 * errors[1]
+
+
+def test_products_of_a_meter_equal_those_of_its_anchors_and_targets():
+    rng, n, n_train, lags = np.random.default_rng(5), 16, 12, 2
+    y, known = rng.normal(size=n), rng.normal(size=(n, 1))
+    rows = pd.DataFrame({"k": range(n), "d": 4, "n_train": n_train, "step_seconds": 21600, "y": y, "known": known.tolist()})
+    got = R._meter_equations(rows.sample(frac=1, random_state=1), lags).set_index("h")
+    assert list(got.index) == [1, 2, 3, 4]
+    for h, r in got.iterrows():
+        anchors = [k for k in range(lags, n - 4) if k + h < n_train]
+        x = np.array([[1, y[k], y[k - 1], known[k + h, 0]] for k in anchors])
+        assert r.n == len(anchors) and np.allclose(r.xtx, (x.T @ x)[np.triu_indices(4)])
+        assert np.allclose(r.xty, x.T @ y[np.array(anchors) + h])

@@ -2,8 +2,9 @@
 
 A linear fit needs only sums of products. Spark computes them for every group (a meter, or a step ahead
 pooled over meters) in one hash aggregate that combines on the map side; the small systems (a dozen unknowns) are
-then solved with NumPy, many in one batch. Prediction is a dot product of the coefficient array with the feature
-array, JVM-side. No training row ever leaves the JVM and no driver loop runs over meters or steps.
+then solved with NumPy, many in one batch. The pooled lag regressions add up their products meter by meter with
+NumPy, as they have a system for each step ahead. Prediction is a dot product of the coefficient array with the
+feature array, JVM-side. No driver loop runs over meters or steps.
 
 Features are arrays whose first element is the constant 1 (not penalised).
 """
@@ -17,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,7 +26,7 @@ from voltcast.functions.calendar import local_hour, local_weekday
 from voltcast.operators.baselines import forecast_targets, january_fit_frame, january_summary
 from voltcast.operators.elastic_net import coordinate_descent
 from voltcast.operators.holidays import flag_holidays, meter_regions
-from voltcast.operators.lags import anchor_rows
+from voltcast.operators.lags import DAY
 from voltcast.operators.prepare import read_prepared_series
 from voltcast.operators.splits import TRAIN_END, TRAIN_START, in_range
 from voltcast.sources.tables import read_table
@@ -149,36 +150,68 @@ def run_datepart_regression_forecast(spark: SparkSession, data_dir: str) -> Data
 
 # --- pooled lag regressions ----------------------------------------------------------------
 
-def _pooled_rows(prepared: DataFrame, n_lags: int) -> DataFrame:
-    """One-day-ahead January anchors with ``n_lags`` lags, scaled by the meter's mean level in January."""
-    mean = F.abs(F.avg("value"))
-    scale = january_fit_frame(prepared).groupBy("meter_id").agg(F.when(mean > 0, mean).otherwise(1.0).alias("scale"))
-    near = prepared.filter(in_range("ts", TRAIN_START, TRAIN_END + dt.timedelta(days=1)))
-    return (anchor_rows(near, F.lit(n_lags), F.col("d")).join(scale, "meter_id")
-            .withColumn("lags", F.transform("lags", lambda v: v / F.col("scale")))
-            .withColumn("y", F.col("label") / F.col("scale")))
+def _pooled_rows(prepared: DataFrame) -> DataFrame:
+    """January and the day after, with each row's place ``k`` in the meter's ``n`` rows, of which ``n_train`` are January's.
+
+    ``y`` is the value in parts of ``scale``, the meter's mean level in January; ``d`` counts the rows of a day.
+    """
+    whole, january = Window.partitionBy("meter_id"), F.col("ts") < F.lit(TRAIN_END)
+    mean = F.abs(F.avg(F.when(january, F.col("value"))).over(whole))
+    return (prepared.filter(in_range("ts", TRAIN_START, TRAIN_END + dt.timedelta(days=1)))
+            .select("meter_id", "ts", "value", "step_seconds", F.floor(F.lit(DAY) / F.col("step_seconds")).cast("int").alias("d"),
+                    (F.row_number().over(whole.orderBy("ts")) - 1).alias("k"), F.count(F.lit(1)).over(whole).alias("n"),
+                    F.count_if(january).over(whole).alias("n_train"), F.when(mean > 0, mean).otherwise(1.0).alias("scale"))
+            .filter(F.col("n_train") > 0).withColumn("y", F.col("value") / F.col("scale")))
+
+
+def _meter_equations(rows: pd.DataFrame, n_lags: int) -> pd.DataFrame:
+    """One meter's sums of products for each step ahead, over all anchors whose target lies in January."""
+    rows = rows.sort_values("k")
+    n, d, n_train, y = len(rows), int(rows["d"].iloc[0]), int(rows["n_train"].iloc[0]), rows["y"].to_numpy()
+    known = np.array(rows["known"].tolist(), dtype=float).reshape(n, -1)
+    found, anchors = [], max(0, n - d - n_lags)
+    x = np.ones((anchors, 1 + n_lags + known.shape[1]))
+    for lag in range(n_lags):
+        x[:, 1 + lag] = y[n_lags - lag:][:anchors]
+    for h in range(1, d + 1):
+        used = min(anchors, n_train - h - n_lags)
+        if used <= 0:
+            break
+        x[:used, 1 + n_lags:] = known[n_lags + h:][:used]
+        own, label = x[:used], y[n_lags + h:][:used]
+        found.append((rows["step_seconds"].iloc[0], h, (own.T @ own)[np.triu_indices(x.shape[1])], own.T @ label, label @ label, used))
+    return pd.DataFrame(found, columns=["step_seconds", "h", "xtx", "xty", "yty", "n"])
 
 
-def _fit_and_forecast(rows: DataFrame, features: Column, p: int, solver: Callable[..., np.ndarray] = ridge) -> DataFrame:
+def _fit_and_forecast(rows: DataFrame, n_lags: int, n_known: int, solver: Callable[..., np.ndarray] = ridge) -> DataFrame:
     """Fit one model per (step, h) on anchors with January targets; forecast from each meter's
-    last January anchor."""
-    keys = ["step_seconds", "h"]
-    rows = rows.withColumn("x", features)
-    train = rows.filter(F.col("target_ts") < F.lit(TRAIN_END))
-    coef = solve(normal_equations(train, keys, p), keys, solver)
-    last = (rows.filter(F.col("anchor_ts") < F.lit(TRAIN_END)).groupBy("meter_id")
-            .agg(F.max("anchor_ts").alias("anchor_ts")))
-    origin = rows.join(last, ["meter_id", "anchor_ts"])
-    return origin.join(coef, keys).select(
-        "meter_id", "anchor_ts", "h", F.col("target_ts").alias("ts"),
-        (dot(F.col("coef"), F.col("x")) * F.col("scale")).alias("yhat"), F.col("label").alias("actual"))
+    last January anchor.
+
+    Features are the ``n_lags`` values up to the anchor and ``known``, what is known of the target's instant. Sums
+    of products are made meter by meter, so no row per anchor and step ahead is ever written or shuffled.
+    """
+    keys, p = ["step_seconds", "h"], 1 + n_lags + n_known
+    sums = rows.select("meter_id", "step_seconds", "k", "d", "n_train", "y", "known").groupBy("meter_id").applyInPandas(
+        lambda own: _meter_equations(own, n_lags), "step_seconds int, h int, xtx array<double>, xty array<double>, yty double, n long")
+    added = {c: F.array(*[F.sum(F.col(c)[i]) for i in range(size)]).alias(c) for c, size in (("xtx", p * (p + 1) // 2), ("xty", p))}
+    coef = solve(sums.groupBy(*keys).agg(*added.values(), F.sum("yty").alias("yty"), F.sum("n").alias("n")), keys, solver)
+    anchor = F.least(F.col("n_train"), F.col("n") - F.col("d")) - 1
+    ahead = F.col("h")
+    near = (rows.filter(anchor >= n_lags).withColumn("h", (F.col("k") - anchor).cast("int"))
+            .filter(ahead.between(1 - n_lags, F.col("d"))))
+    origin = near.groupBy("meter_id", "step_seconds", "scale").agg(
+        F.max(F.when(ahead == 0, F.col("ts"))).alias("anchor_ts"),
+        F.array_sort(F.collect_list(F.when(ahead <= 0, F.struct((-ahead).alias("lag"), "y")))).alias("lags"),
+        F.collect_list(F.when(ahead > 0, F.struct("h", "ts", "value", "known"))).alias("targets"))
+    x = F.concat(F.array(F.lit(1.0)), F.col("lags.y"), F.col("known"))
+    return origin.select("*", F.inline("targets")).join(coef, keys).select(
+        "meter_id", "anchor_ts", "h", "ts", (dot(F.col("coef"), x) * F.col("scale")).alias("yhat"), F.col("value").alias("actual"))
 
 
 def window_regression_forecast(prepared: DataFrame, window: int = WINDOW_ROWS) -> DataFrame:
     """Pooled Bayesian ridge on the preceding ``window`` values, one model per step ahead (and step size)."""
-    rows = _pooled_rows(prepared, window)
-    features = F.concat(F.array(F.lit(1.0)), F.col("lags"))
-    return _fit_and_forecast(rows, features, 1 + window, bayesian_ridge)
+    rows = _pooled_rows(prepared).withColumn("known", F.array().cast("array<double>"))
+    return _fit_and_forecast(rows, window, 0, bayesian_ridge)
 
 
 def run_window_regression_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,13 +221,10 @@ def run_window_regression_forecast(spark: SparkSession, data_dir: str) -> DataFr
 def ardl_regression_forecast(prepared: DataFrame, meters: DataFrame, sites: DataFrame, holidays: DataFrame,
                              n_lags: int = ARDL_LAGS) -> DataFrame:
     """Pooled autoregression on recent lags plus target calendar and holiday regressors, one day ahead."""
-    rows = _pooled_rows(prepared, n_lags).withColumn("local_date", F.to_date(
-        F.from_utc_timestamp(F.col("target_ts"), "Europe/Berlin")))
+    rows = _pooled_rows(prepared).withColumn("local_date", F.to_date(F.from_utc_timestamp(F.col("ts"), "Europe/Berlin")))
     rows = flag_holidays(rows.join(meter_regions(meters, sites), "meter_id", "left"), "local_date", holidays)
-    cal = cyclic_parts(F.col("target_ts"))
-    features = F.concat(F.array(F.lit(1.0)), F.col("lags"),
-                        F.array(*cal, F.col("is_holiday").cast("double")))
-    return _fit_and_forecast(rows, features, 1 + n_lags + len(cal) + 1)
+    known = [*cyclic_parts(F.col("ts")), F.col("is_holiday").cast("double")]
+    return _fit_and_forecast(rows.withColumn("known", F.array(*known)), n_lags, len(known))
 
 
 def run_ardl_regression_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
