@@ -89,3 +89,17 @@ def test_warm_start_from_exported_templates_finds_the_same_order(prepared):
         body = json.loads(row.body)
         assert all(list(part) == [str(i) for i in range(len(want[row.meter_id]))] for part in body.values())
         assert len(set(body["ID"].values())) == len(body["ID"])
+
+
+def test_a_search_computes_the_series_once(spark):
+    rows = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows.add(len(batch))
+            yield batch
+
+    series = spark.range(24 * 40).selectExpr("1 AS meter_id", "timestamp_seconds(1451606400 + id * 3600) AS ts",
+                                             "double(id % 24) AS value", "3600 AS step_seconds")
+    best = search.automatic_search(series.mapInPandas(counted, series.schema), generations=1).filter("rank = 1").first()
+    assert rows.value == 24 * 40 and best.model == "SeasonalNaive" and best.smape == 0
