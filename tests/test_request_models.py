@@ -52,3 +52,17 @@ def test_tuned_forecast_matches_direct_computation(spark):
     assert math.isclose(got.score, score, rel_tol=1e-9)
     assert got.fc_unixtime == targets
     assert all((a is None and b is None) or math.isclose(a, b, rel_tol=1e-9) for a, b in zip(got.fc_values, fc))
+
+
+def test_tuned_forecast_needs_no_join(spark):
+    """Requests are answered where they lie, so none of their histories is collected or shuffled; one without a step has no forecast."""
+    rows = [(1, "a_pred", 2, [5.0, 6.0], [0, 86400], None, False, "RMSE"), (2, "b", 3, [5.0], [0], '{"alpha": 0.5}', None, None),
+            (3, "c", 1, [5.0, None], [0, 3600], None, False, "nrmse")]
+    df = spark.createDataFrame(rows, "request_id long, col_name string, horizon int, load array<double>, unixtime array<bigint>, "
+                                     "model_params string, enable_hpo boolean, tuning_objective string")
+    found = RM.request_tuned_forecast(df)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+    got = {r.request_id: (r.fc_col, r.fc_values, r.fc_unixtime, r.alpha, r.tuned) for r in found.collect()}
+    assert got == {1: ("a_pred", [6.0, 6.0], [172800, 259200], 1.0, False), 2: ("b_pred", [], [], 0.5, False),
+                   3: ("c_pred", [None], [7200], 1.0, False)}

@@ -1,11 +1,19 @@
-"""Forecast requests answered by a weighted mean of earlier days, with the weighting tuned on each history."""
+"""Forecast requests answered by a weighted mean of earlier days, with the weighting tuned on each history.
+
+A request carries its whole history, so it is tuned and answered where its row lies: nothing is
+shuffled or joined, and memory does not grow with the number of requests.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltcast.sources.requests import DAY, request_elements, request_targets, valid_requests
+from voltcast.sources.requests import DAY, valid_requests
 from voltcast.sources.tables import read_table
 
 #: Day-weighting factors searched by the tuned request forecast (1.0 = the day-ago value alone).
@@ -17,25 +25,57 @@ VALIDATION_SHARE = 0.2
 OBJECTIVES = ("rmse", "mape", "nrmse")
 
 
-def _weighted_days(rows: DataFrame, alpha_col: str = "alpha") -> DataFrame:
-    """Adds ``p``: the mean of the values 1..7 days back (``back`` map day -> value), day j weighted
-    ``alpha * (1 - alpha) ** (j - n)`` with n the nearest day present, and renormalised over the days present."""
-    a = F.col(alpha_col)
-    entries = F.map_entries("back")
-    nearest = F.array_min(F.map_keys("back"))
-    weights = F.transform(entries, lambda e: a * F.pow(1 - a, e["key"] - nearest))
-    num = F.aggregate(F.zip_with(entries, weights, lambda e, w: e["value"] * w), F.lit(0.0), lambda s, x: s + x)
-    den = F.aggregate(weights, F.lit(0.0), lambda s, x: s + x)
-    return rows.withColumn("p", F.when(den > 0, num / den))
+def _earlier_days(targets: np.ndarray, times: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Values 1 to 7 days before each target, a column each, and whether they are known."""
+    then = targets[:, None] - DAY * np.arange(1, TUNED_DAYS + 1)
+    if not len(times):
+        return np.zeros(then.shape), np.zeros(then.shape, dtype=bool)
+    place = np.minimum(np.searchsorted(times, then), len(times) - 1)
+    known = times[place] == then
+    return np.where(known, values[place], 0.0), known
+
+
+def _weighted_days(back: np.ndarray, known: np.ndarray, alpha: float) -> np.ndarray:
+    """Mean of the known earlier days, day j weighted ``alpha * (1 - alpha) ** (j - n)`` with n the nearest one known."""
+    beyond = np.maximum(np.arange(TUNED_DAYS) - known.argmax(axis=1)[:, None], 0)
+    weights = np.where(known, alpha * (1 - alpha) ** beyond, 0.0)
+    return (back * weights).sum(axis=1) / weights.sum(axis=1)
+
+
+def _score(actual: np.ndarray, p: np.ndarray, objective: str) -> float | None:
+    if objective == "mape":
+        return float(np.mean(np.abs(actual - p) / np.maximum(np.abs(actual), 1e-6)) * 100)
+    rmse, mean = float(np.sqrt(np.mean((actual - p) ** 2))), float(actual.mean())
+    return rmse if objective == "rmse" else rmse / mean if abs(mean) > 1e-6 else None
+
+
+def _best(first: int, last: int, times: np.ndarray, values: np.ndarray, objective: str) -> tuple[float | None, float | None]:
+    """Score and factor that forecast the end of a history best; None when nothing there can be forecast."""
+    held = times > last - max(DAY, (last - first) * VALIDATION_SHARE)
+    back, known = _earlier_days(times[held], times, values)
+    some = known.any(axis=1)
+    if not some.any():
+        return None, None
+    scores = [(_score(values[held][some], _weighted_days(back[some], known[some], a), objective), a) for a in TUNED_ALPHAS]
+    return min((s for s in scores if s[0] is not None), key=lambda s: (np.isnan(s[0]), *s), default=(None, None))
 
 
-def _back_values(keys: DataFrame, known: DataFrame) -> DataFrame:
-    """For rows ``(request_id, t)``: ``back``, a map from days back (1..7) to the known value then."""
-    shifts = known.select("request_id", F.col("v").alias("bv"),
-                          F.explode(F.sequence(F.lit(1), F.lit(TUNED_DAYS))).alias("j"), "t")
-    shifts = shifts.withColumn("t", F.col("t") + F.col("j") * DAY)
-    return (keys.join(shifts, ["request_id", "t"])
-            .groupBy("request_id", "t").agg(F.map_from_entries(F.collect_list(F.struct("j", "bv"))).alias("back")))
+def _answers(columns: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+    """For each request the tuned score and factor, if it is tuned, and its forecast."""
+    for batch in columns:
+        found = []
+        for instants, times, values, horizon, objective, tune, own_alpha in zip(*batch):
+            times, values = np.asarray(times, dtype=np.int64), np.asarray(values, dtype=float)
+            score, alpha = _best(instants[0], instants[-1], times, values, objective) if tune and len(instants) else (None, None)
+            targets = np.zeros(0, dtype=np.int64)
+            if len(instants) > 1:
+                gaps, counts = np.unique(np.diff(instants), return_counts=True)
+                targets = instants[-1] + gaps[counts.argmax()] * np.arange(1, horizon + 1)
+            back, known = _earlier_days(targets, times, values)
+            some, yhat = known.any(axis=1), np.full(len(targets), None)
+            yhat[some] = _weighted_days(back[some], known[some], own_alpha if alpha is None else alpha)
+            found.append((score, alpha, yhat, targets))
+        yield pd.DataFrame(found, columns=["score", "alpha", "fc_values", "fc_unixtime"])
 
 
 def request_tuned_forecast(requests: DataFrame) -> DataFrame:
@@ -44,51 +84,20 @@ def request_tuned_forecast(requests: DataFrame) -> DataFrame:
 
     ``enable_hpo`` false keeps ``alpha`` from ``model_params`` (JSON ``{"alpha": x}``) or 1.0.
     """
-    valid = valid_requests(requests)
-    elements = request_elements(valid)
-    known = elements.filter(F.col("v").isNotNull())
-    span = elements.groupBy("request_id").agg(F.min("t").alias("first"), F.max("t").alias("last"))
-    cut = span.select("request_id", (F.col("last") - F.greatest(F.lit(DAY), (F.col("last") - F.col("first"))
-                                                                * VALIDATION_SHARE)).alias("cut"))
-    hold = known.join(cut, "request_id").filter(F.col("t") > F.col("cut")).select("request_id", "t", "v")
-    grid = F.explode(F.array(*[F.lit(a) for a in TUNED_ALPHAS])).alias("alpha")
-    scored = _weighted_days(_back_values(hold.select("request_id", "t"), known)
-                            .join(hold, ["request_id", "t"]).select("*", grid))
-    a, p = F.col("v"), F.col("p")
-    scores = (scored.filter(p.isNotNull()).groupBy("request_id", "alpha").agg(
-        F.sqrt(F.avg((a - p) ** 2)).alias("rmse"),
-        (F.avg(F.abs(a - p) / F.greatest(F.abs(a), F.lit(1e-6))) * 100).alias("mape"),
-        F.avg("v").alias("mean_actual")))
     objective = F.lower(F.trim(F.col("tuning_objective")))
-    objective = F.when(objective.isin(*OBJECTIVES), objective).otherwise(F.lit("rmse"))
-    req = valid.select("request_id", "col_name", "enable_hpo", objective.alias("objective"),
-                       F.get_json_object("model_params", "$.alpha").cast("double").alias("given_alpha"))
-    score = (F.when(F.col("objective") == "mape", F.col("mape"))
-             .when(F.col("objective") == "nrmse",
-                   F.when(F.abs(F.col("mean_actual")) > 1e-6, F.col("rmse") / F.col("mean_actual")))
-             .otherwise(F.col("rmse")))
-    ranked = scores.join(req.select("request_id", "objective"), "request_id").withColumn("score", score)
-    best = ranked.filter(F.col("score").isNotNull()).groupBy("request_id").agg(
-        F.min(F.struct("score", "alpha")).alias("b"))
-    chosen = (req.join(best, "request_id", "left")
-              .withColumn("tuned", F.col("enable_hpo") & F.col("b").isNotNull())
-              .withColumn("alpha", F.when(F.col("tuned"), F.col("b.alpha"))
-                          .otherwise(F.coalesce(F.when(F.col("given_alpha").between(0.01, 1.0), F.col("given_alpha")),
-                                                F.lit(1.0))))
-              .withColumn("score", F.when(F.col("tuned"), F.col("b.score"))))
-    targets = request_targets(valid, elements).select("request_id", "k", "t")
-    fc = _weighted_days(_back_values(targets.select("request_id", "t"), known)
-                        .join(chosen.select("request_id", "alpha"), "request_id"))
-    per_request = (targets.join(fc.select("request_id", "t", "p"), ["request_id", "t"], "left")
-                   .groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct("k", "t", "p"))).alias("fc")))
-    fc_col = F.when(F.col("col_name").endswith("_pred"), F.col("col_name")) \
-        .otherwise(F.concat(F.col("col_name"), F.lit("_pred")))
-    out = chosen.join(per_request, "request_id", "left")
-    return out.select(
-        "request_id", fc_col.alias("fc_col"),
-        F.coalesce(F.transform("fc", lambda e: e["p"]), F.array().cast("array<double>")).alias("fc_values"),
-        F.coalesce(F.transform("fc", lambda e: e["t"]), F.array().cast("array<bigint>")).alias("fc_unixtime"),
-        "alpha", "objective", "score", "tuned")
+    given = F.get_json_object("model_params", "$.alpha").cast("double")
+    timed = F.filter("history", lambda e: e["t"].isNotNull())
+    known = F.filter(timed, lambda e: e["v"].isNotNull())
+    name = F.when(F.col("col_name").endswith("_pred"), F.col("col_name")).otherwise(F.concat("col_name", F.lit("_pred")))
+    rows = valid_requests(requests).select(
+        "request_id", name.alias("fc_col"), "horizon", "enable_hpo", timed["t"].alias("instants"), known["t"].alias("times"),
+        known["v"].alias("values"), F.when(objective.isin(*OBJECTIVES), objective).otherwise("rmse").alias("objective"),
+        F.when(given.between(0.01, 1.0), given).otherwise(1.0).alias("own_alpha"))
+    answers = F.pandas_udf(_answers, "score double, alpha double, fc_values array<double>, fc_unixtime array<bigint>")
+    answer = answers("instants", "times", "values", "horizon", "objective", F.coalesce("enable_hpo", F.lit(False)), "own_alpha")
+    return rows.withColumn("found", answer).select(
+        "request_id", "fc_col", "found.fc_values", "found.fc_unixtime", F.coalesce("found.alpha", "own_alpha").alias("alpha"),
+        "objective", "found.score", (F.col("enable_hpo") & F.col("found.alpha").isNotNull()).alias("tuned"))
 
 
 def run_request_tuned_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
