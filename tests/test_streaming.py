@@ -89,3 +89,16 @@ def test_merge_and_stream_by_uri(spark, tmp_path):
     everything.repartition(3).write.parquet(str(tmp_path / "data" / "readings.parquet"))
     streamed = S.run_stream_dedup_readings(spark, f"file://{tmp_path}/data")
     assert {r[:2] for r in _sorted(streamed, ["meter_id", "ts"])} == {r[:2] for r in want} and streamed.count() == len(want)
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    """One batch takes all files that fit its size; with smaller batches the clean table is the same."""
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    _write_files(spark, landing, FILES)
+    tables = []
+    for name, size, batches in (("large", S.BATCH_BYTES, 1), ("small", 1, len(FILES))):
+        out = S.run_reading_stream(spark, landing, str(tmp_path / name), batch_bytes=size, file_glob="delivery-*.parquet")
+        assert len([d for d in os.listdir(out["clean"]) if d.startswith("batch_id=")]) == batches
+        tables.append((_sorted(S.clean_table(spark, out), ["meter_id", "ts"]), _sorted(S.hourly_table(spark, out), ["meter_id", "hour_start", "n_values"])))
+    assert tables[0] == tables[1]

@@ -1,8 +1,9 @@
 """Streaming ingest of delivered reading files: first-delivered dedup and an hourly table.
 
-Files are read with the file stream source in arrival order. Each micro-batch runs in
-``foreachBatch`` and does three idempotent writes, all keyed by the batch id that Spark's
-checkpoint hands back after a restart:
+Files are read with the file stream source in arrival order, as many at a time as a batch of
+fixed size holds, so that the number of batches follows the bytes delivered and not the number
+of files. Each micro-batch runs in ``foreachBatch`` and does three idempotent writes, all
+keyed by the batch id that Spark's checkpoint hands back after a restart:
 
 1. invalid lines go to the quarantine folder ``batch_id=N``;
 2. the batch's first-delivered lines per (meter, instant) that no earlier batch has
@@ -27,6 +28,9 @@ from voltcast.session import checkpoint_root, latest, path_exists, write_once
 from voltcast.sources.readings import first_delivered, parse_readings, quarantine
 from voltcast.sources.tables import READINGS
 
+#: Bytes of files that one batch takes; a larger file is a batch of its own.
+BATCH_BYTES = 256 << 20
+
 
 def _touched_days(df: DataFrame) -> list:
     """Distinct event days of a batch: bounded by the calendar, not by the data size."""
@@ -46,8 +50,8 @@ def _process_batch(batch: DataFrame, batch_id: int, out: dict, hourly: bool) ->
     write_once(spark, os.path.join(out["quarantine"], f"batch_id={batch_id}"), quarantine(parsed).write.parquet)
     valid = parsed.filter(F.col("reject_reason").isNull())
     fresh = (first_delivered(valid, extra=("received_at", "source_file", "line_no"))
-             .withColumn("day", F.to_date("ts"))).persist()
-    days = _touched_days(fresh)
+             .withColumn("day", F.to_date("ts")))
+    days = _touched_days(valid.select(F.to_date("ts").alias("day")))
     before = _existing(spark, out["clean"], days, batch_id)
     new = fresh if before is None else fresh.join(before.select("meter_id", "ts"), ["meter_id", "ts"], "left_anti")
     write_once(spark, os.path.join(out["clean"], f"batch_id={batch_id}"), new.hint("rebalance", "day").write.partitionBy("day").parquet)
@@ -57,7 +61,6 @@ def _process_batch(batch: DataFrame, batch_id: int, out: dict, hourly: bool) ->
                     .agg(F.avg("value").alias("mean_kw"), F.count("value").alias("n_values"))
                     .withColumn("day", F.to_date("hour_start")))
         write_once(spark, os.path.join(out["hourly"], f"version={batch_id}"), per_hour.hint("rebalance", "day").write.partitionBy("day").parquet)
-    fresh.unpersist()
 
 
 def stream_folders(root: str) -> dict:
@@ -66,14 +69,14 @@ def stream_folders(root: str) -> dict:
 
 
 def run_reading_stream(spark: SparkSession, source_dir: str, root: str, hourly: bool = True,
-                       files_per_trigger: int = 1, file_glob: str | None = None) -> dict:
+                       batch_bytes: int = BATCH_BYTES, file_glob: str | None = None) -> dict:
     """Process every file available in ``source_dir`` and stop; rerun to pick up new files.
 
     ``file_glob`` restricts the files read by name. ``root`` holds the sinks and the
     stream checkpoint; rerunning with the same root resumes from the checkpoint.
     """
     out = stream_folders(root)
-    reader = spark.readStream.schema(READINGS).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(READINGS).option("maxBytesPerTrigger", batch_bytes)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(source_dir)
