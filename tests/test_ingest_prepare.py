@@ -103,7 +103,7 @@ def test_preparing_reads_and_joins_the_readings_once(spark, sf_small, capsys):
     read_prepared_series(spark, sf_small).explain()
     plan = capsys.readouterr().out
     assert plan.count("FileScan parquet [meter_id") == 2 and plan.count("utc_timestamp:string") == 1
-    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Exchange hashpartitioning") == 1
 
 
 def test_gaps_longer_than_a_value_and_nulls_at_the_edges(spark):
