@@ -114,3 +114,8 @@ def test_gaps_longer_than_a_value_and_nulls_at_the_edges(spark):
     rows = prepare_series(clean, meters).orderBy("ts").collect()
     assert [(r.value, r.filled) for r in rows] == [(2.0, True), (2.0, False), (4.0, True), (6.0, True), (8.0, False),
                                                    (8.0, True), (8.0, True), (8.0, True)]
+
+
+def test_layout_of_a_line_is_looked_at_once_to_filter_and_once_to_read(spark, sf_small):
+    plan = readings.read_clean_readings(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 2
