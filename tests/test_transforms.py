@@ -75,3 +75,9 @@ def test_ewma_exact_recursion(spark):
         for t, v in zip(ts_sorted, values):
             e = v if e is None else a * v + (1 - a) * e
             assert abs(got[(span, t)] - e) <= 1e-6 * max(1.0, abs(e))
+
+
+def test_ewma_keeps_weights_of_old_values(spark):
+    values = [1e15] + [1.0] * 150
+    got = {r.ts: r.ewma for r in T.ewma(_series(spark, values), (10,)).collect()}
+    assert got[max(got)] == pytest.approx(1 + (1e15 - 1) * (9 / 11) ** 150, rel=1e-6)
