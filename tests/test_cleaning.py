@@ -45,6 +45,13 @@ def test_level_shifts_found_and_removed(spark):
     assert max(adjusted) - min(adjusted) < 3
 
 
+def test_level_shifts_add_up_no_window_for_each_row(spark):
+    shifts = C.level_shifts(_series(spark, [0.0] * 200 + [9.0] * 200))
+    assert "RowFrame, -" not in shifts._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r.jump, r.shift, r.adjusted) for r in shifts.where("is_shift").collect()] == [(9.0, 9.0, 0.0)]
+    assert shifts.where("jump is null").count() == 179
+
+
 def test_bandpass_weights_sum_to_zero():
     w = C.bandpass_weights()
     assert len(w) == 2 * C.BAND_K + 1 and abs(sum(w)) < 1e-12 and w == w[::-1]

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltcast.operators.prepare import PREPARED_SERIES_CTE, grid_with_readings, read_prepared_series
-from voltcast.operators.transforms import meter_window, ordered_window, with_pos
+from voltcast.operators.transforms import meter_window, ordered_window, with_series_columns
 from voltcast.sources.readings import read_clean_readings
 from voltcast.sources.tables import read_table
 
@@ -157,6 +159,30 @@ def run_bandpass_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return bandpass(read_prepared_series(spark, data_dir))
 
 
+def _jumps(values: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each place with ``window`` values before it and from it on: the rise of their mean, and their pooled deviation."""
+    runs = [values[i:len(values) - window + 1 + i] for i in range(window)]
+    mean = sum(runs) / window
+    variance = sum((run - mean) ** 2 for run in runs) / (window - 1)
+    return mean[window:] - mean[:-window], np.sqrt((variance[window:] + variance[:-window]) / 2)
+
+
+def _shift_columns(values: np.ndarray, window: int, sigmas: float, max_shifts: int) -> list[pa.Array]:
+    """``jump``, ``is_shift`` and ``shift`` of one meter's values in time order."""
+    n = len(values)
+    jump, is_shift, complete = np.zeros(n), np.zeros(n, dtype=bool), np.zeros(n, dtype=bool)
+    if n >= 2 * window:
+        complete[window:n - window + 1] = True
+        jump[complete], deviation = _jumps(values, window)
+        size = np.abs(jump[complete])
+        padded = np.concatenate([np.full(window, -1.0), size, np.full(window, -1.0)])
+        left = np.maximum.reduce([padded[i:i + len(size)] for i in range(window)])
+        right = np.maximum.reduce([padded[window + i:window + i + len(size)] for i in range(1, window + 1)])
+        peaks = np.flatnonzero((size > sigmas * deviation) & (left < size) & (right <= size))
+        is_shift[window + peaks[np.argsort(-size[peaks], kind="stable")][:max_shifts]] = True
+    return [pa.array(jump, mask=~complete), pa.array(is_shift), pa.array(np.cumsum(np.where(is_shift, jump, 0.0)))]
+
+
 def level_shifts(prepared: DataFrame, window: int = SHIFT_WINDOW, sigmas: float = SHIFT_SIGMAS,
                  max_shifts: int = SHIFT_MAX) -> DataFrame:
     """Detect level shifts and remove them cumulatively.
@@ -169,29 +195,9 @@ def level_shifts(prepared: DataFrame, window: int = SHIFT_WINDOW, sigmas: float
     largest points are kept. ``adjusted`` subtracts every earlier-or-equal shift's jump.
     Columns: ``meter_id, ts, value, jump, is_shift, shift, adjusted``.
     """
-    w = ordered_window()
-    p = with_pos(prepared)
-    n = F.count(F.lit(1)).over(meter_window())
-    ahead, behind = w.rowsBetween(0, window - 1), w.rowsBetween(-window, -1)
-    after, before = F.avg("value").over(ahead), F.avg("value").over(behind)
-    noise = F.sqrt((F.var_samp("value").over(ahead) + F.var_samp("value").over(behind)) / 2)
-    complete = (F.col("pos") > window) & (F.col("pos") + window - 1 <= F.col("_n"))
-    p = (p.withColumn("_n", n).withColumn("_sd", noise)
-         .withColumn("jump", F.when(complete, after - before)))
-    mag = F.abs(F.col("jump"))
-    p = (p.withColumn("_mag", mag)
-         .withColumn("_left", F.max("_mag").over(w.rowsBetween(-window, -1)))
-         .withColumn("_right", F.max("_mag").over(w.rowsBetween(1, window))))
-    peak = ((F.col("_mag") > sigmas * F.col("_sd"))
-            & (F.coalesce(F.col("_left"), F.lit(-1.0)) < F.col("_mag"))
-            & (F.coalesce(F.col("_right"), F.lit(-1.0)) <= F.col("_mag")))
-    p = p.withColumn("_peak", F.coalesce(peak, F.lit(False)))
-    rank = F.row_number().over(Window.partitionBy("meter_id", "_peak").orderBy(F.col("_mag").desc(), "ts"))
-    p = p.withColumn("is_shift", F.col("_peak") & (rank <= max_shifts))
-    step = F.when(F.col("is_shift"), F.col("jump")).otherwise(F.lit(0.0))
-    p = p.withColumn("shift", F.sum(step).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return p.select("meter_id", "ts", "value", "jump", "is_shift", "shift",
-                    (F.col("value") - F.col("shift")).alias("adjusted"))
+    found = with_series_columns(prepared, "jump double, is_shift boolean, shift double",
+                                lambda values: _shift_columns(values, window, sigmas, max_shifts))
+    return found.withColumn("adjusted", F.col("value") - F.col("shift"))
 
 
 def run_level_shift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
