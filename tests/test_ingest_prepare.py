@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_matches
-from voltcast.operators.prepare import PREPARED_SERIES_SQL, prepare_series, prepare_status, read_prepared_series, run_prepare_series
+from voltcast.operators.prepare import (PREPARED_SERIES_SQL, clean_readings_until, prepare_series, prepare_status, read_prepared_series,
+                                        run_prepare_series)
 from voltcast.sources import readings
 from voltcast.sources.readings import CLEAN_READINGS_SQL, clean_readings, run_ingest_readings
 from voltcast.sources.tables import METERS, READINGS
@@ -119,3 +120,18 @@ def test_gaps_longer_than_a_value_and_nulls_at_the_edges(spark):
 def test_layout_of_a_line_is_looked_at_once_to_filter_and_once_to_read(spark, sf_small):
     plan = readings.read_clean_readings(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RLIKE") == 2
+
+
+def test_series_until_an_instant_needs_few_later_lines(spark):
+    start, until = dt.datetime(2016, 1, 31), dt.datetime(2016, 2, 1)
+    hour = dt.timedelta(hours=1)
+    # Made-up meters: 1 reads on, 2 has a gap of ten days at the cut, 3 has no declared step, 4 starts after the cut.
+    hours = {1: range(0, 400), 2: [*range(0, 20), *range(260, 400)], 3: range(0, 400, 2), 4: range(30, 400)}
+    raw = spark.createDataFrame([(m, 10, (start + h * hour).isoformat() + "Z", float(h * h), "made-up", h, until)
+                                 for m, places in hours.items() for h in places], READINGS)
+    meters = spark.createDataFrame([(m, 10, f"c{m}", "load", None if m == 3 else 3600, start, None) for m in hours], METERS)
+    clean = clean_readings_until(raw, meters, until)
+    whole = prepare_series(clean_readings(raw), meters).filter(F.col("ts") < F.lit(until))
+    assert sorted(prepare_series(clean, meters).filter(F.col("ts") < F.lit(until)).collect()) == sorted(whole.collect())
+    kept = {r.meter_id: r["count"] for r in clean.groupBy("meter_id").count().collect()}
+    assert kept == {1: 24 * 5, 2: len(hours[2]), 3: len(hours[3])}

@@ -145,7 +145,7 @@ def datepart_regression_forecast(prepared: DataFrame) -> DataFrame:
 
 
 def run_datepart_regression_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return datepart_regression_forecast(read_prepared_series(spark, data_dir))
+    return datepart_regression_forecast(read_prepared_series(spark, data_dir, until=TRAIN_END))
 
 
 # --- pooled lag regressions ----------------------------------------------------------------
@@ -215,7 +215,7 @@ def window_regression_forecast(prepared: DataFrame, window: int = WINDOW_ROWS) -
 
 
 def run_window_regression_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return window_regression_forecast(read_prepared_series(spark, data_dir))
+    return window_regression_forecast(read_prepared_series(spark, data_dir, until=TRAIN_END + dt.timedelta(days=1)))
 
 
 def ardl_regression_forecast(prepared: DataFrame, meters: DataFrame, sites: DataFrame, holidays: DataFrame,
@@ -228,7 +228,7 @@ def ardl_regression_forecast(prepared: DataFrame, meters: DataFrame, sites: Data
 
 
 def run_ardl_regression_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ardl_regression_forecast(read_prepared_series(spark, data_dir), read_table(spark, data_dir, "meters"),
+    return ardl_regression_forecast(read_prepared_series(spark, data_dir, until=TRAIN_END + dt.timedelta(days=1)), read_table(spark, data_dir, "meters"),
                                     read_table(spark, data_dir, "sites"), read_table(spark, data_dir, "holidays"))
 
 
@@ -265,4 +265,4 @@ def sine_trend_fit(prepared: DataFrame) -> DataFrame:
 
 
 def run_sine_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sine_trend_fit(read_prepared_series(spark, data_dir))
+    return sine_trend_fit(read_prepared_series(spark, data_dir, until=TRAIN_END))
