@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from voltcast.functions.calendar import local_hour, local_weekday
 from voltcast.operators.baselines import forecast_targets, january_fit_frame, january_summary
 from voltcast.operators.prepare import read_prepared_series
+from voltcast.operators.splits import TRAIN_END
 
 DEPTH = 3
 #: Gains closer than this part of a meter's total sum of squares count as equal.
@@ -82,4 +83,4 @@ def calendar_tree_forecast(prepared: DataFrame) -> DataFrame:
 
 def run_calendar_tree_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next day's forecast of every meter by its calendar tree."""
-    return calendar_tree_forecast(read_prepared_series(spark, data_dir))
+    return calendar_tree_forecast(read_prepared_series(spark, data_dir, until=TRAIN_END))

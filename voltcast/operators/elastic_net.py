@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from voltcast.operators.baselines import forecast_targets, january_fit_frame, january_summary
 from voltcast.operators.prepare import read_prepared_series
+from voltcast.operators.splits import TRAIN_END
 
 #: Values in a window, and penalties on the coefficients' absolute values and squares.
 WINDOW, L1, L2 = 10, 0.1, 0.45
@@ -81,4 +82,4 @@ def elastic_net_forecast(prepared: DataFrame, window: int = WINDOW) -> DataFrame
 
 def run_elastic_net_window_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next day's forecast of every meter by the pooled elastic net."""
-    return elastic_net_forecast(read_prepared_series(spark, data_dir))
+    return elastic_net_forecast(read_prepared_series(spark, data_dir, until=TRAIN_END))
