@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from voltcast.operators.baselines import (_JANUARY, _LINE, forecast_targets, january_fit_frame, january_line,
                                          january_summary)
 from voltcast.operators.prepare import read_prepared_series
+from voltcast.operators.splits import TRAIN_END
 
 #: Harmonic divisors: candidate periods are H/k (daily) and 7H/k (weekly) rows.
 HARMONIC_DIVISORS = (1, 2, 3, 4)
@@ -70,7 +71,7 @@ def fourier_harmonic_forecast(prepared: DataFrame) -> DataFrame:
 
 
 def run_fourier_harmonic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fourier_harmonic_forecast(read_prepared_series(spark, data_dir))
+    return fourier_harmonic_forecast(read_prepared_series(spark, data_dir, until=TRAIN_END))
 
 
 def nearest_values(smooth: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -105,7 +106,7 @@ def historic_value_forecast(smooth: DataFrame, prepared: DataFrame, rows: int =
 
 
 def run_historic_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    prepared = read_prepared_series(spark, data_dir)
+    prepared = read_prepared_series(spark, data_dir, until=TRAIN_END)
     return historic_value_forecast(fourier_harmonic_forecast(prepared), prepared)
 
 
@@ -150,7 +151,7 @@ def ets_grid_forecast(prepared: DataFrame) -> DataFrame:
 
 
 def run_ets_grid_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ets_grid_forecast(read_prepared_series(spark, data_dir))
+    return ets_grid_forecast(read_prepared_series(spark, data_dir, until=TRAIN_END))
 
 
 def candidate_windows(jan: DataFrame, window: int = MOTIF_WINDOW) -> DataFrame:
@@ -188,7 +189,7 @@ def nearest_window_forecast(prepared: DataFrame, window: int = MOTIF_WINDOW,
 
 
 def run_nearest_window_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return nearest_window_forecast(read_prepared_series(spark, data_dir))
+    return nearest_window_forecast(read_prepared_series(spark, data_dir, until=TRAIN_END))
 
 
 def window_distances() -> dict[str, Column]:
@@ -231,7 +232,7 @@ def motif_distance_variants(prepared: DataFrame, window: int = MOTIF_WINDOW,
 
 
 def run_motif_distance_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return motif_distance_variants(read_prepared_series(spark, data_dir))
+    return motif_distance_variants(read_prepared_series(spark, data_dir, until=TRAIN_END))
 
 
 # DuckDB statement of the nearest-window forecast over the prepared series.
